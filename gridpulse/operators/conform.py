@@ -3,9 +3,16 @@
 Readings arrive in three shapes: the live message (numbers, ISO timestamp,
 ``alerts`` array), the pretty-printed history dump (the live shape in one JSON
 array) and the all-string export line (quoted numbers, no timestamp, a single
-``alert`` string). Everything here is built from Spark SQL expressions; JSON
-is parsed into a VARIANT so each field's JSON type is known exactly (a number
-is told apart from a quoted number, a JSON null from a missing key).
+``alert`` string). Everything here is built from Spark SQL expressions. JSON
+is parsed into a VARIANT and the reading fields are taken out in one cast to
+a struct of VARIANTs, so each field's JSON type is known exactly (a number is
+told apart from a quoted number, a JSON null from a missing key).
+
+The work is laid out as successive projections over named columns (fields,
+their types, canonical values, verdict), so each field is extracted and typed
+once per row. Rows are kept or dropped by verdict with :func:`keep_rows`,
+which stops the optimizer from re-evaluating the whole conformance inside a
+pushed-down filter.
 """
 
 from __future__ import annotations
@@ -18,93 +25,65 @@ from gridpulse.functions.numbers import decimal_text_to_double, is_finite
 from gridpulse.functions.times import parse_iso_instant
 from gridpulse.schema import ALERT_NAMES, FIXED_PARSE, MEASURES, RANGES, STATUSES
 
-NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+READING = ["device_id", "event_time", *MEASURES, "status", "alerts"]
+CANONICAL = ["partition", "offset", "ingest_time", *READING]
+DUMP_COLUMNS = ["path", "pos", *READING]
 
+NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+# Fields read from a reading object, each kept as a VARIANT so its JSON type stays known.
+FIELDS = ("device_id", "timestamp", *MEASURES, "status", "alerts", "alert")
+FIELD_STRUCT = "struct<" + ",".join(f"{n}:variant" for n in FIELDS) + ">"
 
 
-def _json_type(v: Column, name: str) -> Column:
-    """JSON type name of a field: STRING, BIGINT, DECIMAL(p,s), VOID, OBJECT<…>…; null if absent."""
-    return F.schema_of_variant(_field(v, name))
+def object_fields(v: Column) -> Column:
+    """Struct of the reading fields of a VARIANT object, each a VARIANT; null if not an object."""
+    return F.try_variant_get(v, "$", FIELD_STRUCT)
 
 
-def _string_field(v: Column, name: str) -> Column:
-    """The field when it is a JSON string, else null."""
-    return F.when(_json_type(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+def _string(n: str) -> Column:
+    return F.when(F.col(f"_t_{n}") == "STRING", F.variant_get(F.col(f"_f.{n}"), "$", "string"))
 
 
-def _measure(v: Column, name: str) -> tuple[Column, Column]:
-    """(value as double, bad flag) of one measure field.
-
-    A JSON number or a string holding a decimal number gives a double, the
-    string NaN gives NaN, anything else null. The flag is true when the field
-    is present, not JSON null, and not a finite number.
-    """
-    kind = _json_type(v, name)
-    value = (
-        F.when(kind.rlike(NUMERIC_TYPES), F.variant_get(v, f"$.{name}", "double"))
-        .when(kind == "STRING", decimal_text_to_double(F.variant_get(v, f"$.{name}", "string")))
+def _measure(n: str) -> Column:
+    """A measure as a double: a JSON number, or text holding a decimal number; text NaN gives NaN."""
+    kind = F.col(f"_t_{n}")
+    numeric = kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL")
+    return F.when(numeric, F.variant_get(F.col(f"_f.{n}"), "$", "double")).when(
+        kind == "STRING", decimal_text_to_double(F.variant_get(F.col(f"_f.{n}"), "$", "string"))
     )
-    present = kind.isNotNull() & (kind != "VOID")
-    bad = present & (value.isNull() | ~is_finite(value))
-    return value, bad
 
 
-def _alerts(v: Column) -> Column:
+def _alerts() -> Column:
     """Strings of the ``alerts`` array in order; else ``[alert]``; else empty."""
-    arr = F.variant_get(v, "$.alerts", "array<variant>")
-    strings = F.transform(
-        F.filter(arr, lambda x: F.schema_of_variant(x) == "STRING"),
+    kind = F.col("_t_alerts")
+    arr = F.col("_f.alerts")
+    only_strings = F.transform(
+        F.filter(F.variant_get(arr, "$", "array<variant>"), lambda x: F.schema_of_variant(x) == "STRING"),
         lambda x: F.variant_get(x, "$", "string"),
     )
-    single = _string_field(v, "alert")
+    single = _string("alert")
     return (
-        F.when(_json_type(v, "alerts").startswith("ARRAY"), strings)
+        F.when(kind == "ARRAY<STRING>", F.variant_get(arr, "$", "array<string>"))
+        .when(kind.startswith("ARRAY"), only_strings)
         .when(single.isNotNull(), F.array(single))
         .otherwise(F.array().cast("array<string>"))
     )
 
 
-def reading_columns(v: Column, with_time: bool = True) -> list[Column]:
-    """Canonical reading columns, plus ``_bad_measure`` and ``_out_of_range`` flags, of a VARIANT object."""
-    cols = [canonical_device_id(_string_field(v, "device_id")).alias("device_id")]
-    if with_time:
-        cols.append(parse_iso_instant(_string_field(v, "timestamp")).alias("event_time"))
-    else:
-        cols.append(F.lit(None).cast("timestamp").alias("event_time"))
-    bad_any = F.lit(False)
-    out_any = F.lit(False)
-    for name in MEASURES:
-        value, bad = _measure(v, name)
-        lo, hi = RANGES[name]
-        out = value.isNotNull() & is_finite(value) & ((value < lo) | (value > hi))
-        bad_any = bad_any | bad
-        out_any = out_any | F.coalesce(out, F.lit(False))
-        cols.append(value.alias(name))
-    cols.append(_string_field(v, "status").alias("status"))
-    cols.append(_alerts(v).alias("alerts"))
-    cols.append(bad_any.alias("_bad_measure"))
-    cols.append(out_any.alias("_out_of_range"))
-    return cols
-
-
 def reasons_column(parseable: Column | None = None) -> Column:
     """Sorted distinct failure names of a conformed row.
 
     Expects the canonical columns plus ``_bad_measure`` and
     ``_out_of_range``. A row that is not ``parseable`` has only ``corrupt``.
     """
+    known_alerts = F.array(*[F.lit(a) for a in ALERT_NAMES])
     checks = [
         ("bad_measure", F.col("_bad_measure")),
         ("no_device", F.col("device_id").isNull()),
         ("no_time", F.col("event_time").isNull()),
         ("out_of_range", F.col("_out_of_range")),
-        (
-            "unknown_alert",
-            F.exists(F.col("alerts"), lambda a: ~a.isin(*ALERT_NAMES)),
-        ),
+        ("unknown_alert", F.size(F.array_except(F.col("alerts"), known_alerts)) > 0),
         ("unknown_status", ~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))),
     ]
     found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
@@ -113,6 +92,67 @@ def reasons_column(parseable: Column | None = None) -> Column:
     return F.when(parseable, found).otherwise(F.array(F.lit("corrupt")))
 
 
+def conform_objects(df: DataFrame, v: Column, keep: list, with_time: bool = True) -> DataFrame:
+    """Canonical reading, ``parseable``, ``reasons`` and ``valid`` of each row's VARIANT ``v``.
+
+    ``keep`` columns (names or aliased expressions) come first. A row whose
+    ``v`` is not a JSON object is not ``parseable`` and has only the reason
+    ``corrupt``.
+    """
+    fields = df.select(*keep, object_fields(v).alias("_f"))
+    names = [c for c in fields.columns if c != "_f"]
+    typed = fields.select(
+        *names,
+        "_f",
+        F.col("_f").isNotNull().alias("parseable"),
+        *[F.schema_of_variant(F.col(f"_f.{n}")).alias(f"_t_{n}") for n in FIELDS],
+    )
+    time_col = parse_iso_instant(_string("timestamp")) if with_time else F.lit(None).cast("timestamp")
+    present = [
+        (F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "VOID")).alias(f"_p_{m}") for m in MEASURES
+    ]
+    values = typed.select(
+        *names,
+        "parseable",
+        canonical_device_id(_string("device_id")).alias("device_id"),
+        time_col.alias("event_time"),
+        *[_measure(m).alias(m) for m in MEASURES],
+        _string("status").alias("status"),
+        _alerts().alias("alerts"),
+        *present,
+    )
+    bad = F.lit(False)
+    out = F.lit(False)
+    for m in MEASURES:
+        x = F.col(m)
+        lo, hi = RANGES[m]
+        bad = bad | (F.col(f"_p_{m}") & ~F.coalesce(is_finite(x), F.lit(False)))
+        out = out | F.coalesce(is_finite(x) & ((x < lo) | (x > hi)), F.lit(False))
+    flagged = values.select(*names, "parseable", *READING, bad.alias("_bad_measure"), out.alias("_out_of_range"))
+    verdict = reasons_column(F.col("parseable"))
+    return flagged.select(*names, "parseable", *READING, verdict.alias("reasons")).withColumn(
+        "valid", F.size("reasons") == 0
+    )
+
+
+def keep_rows(df: DataFrame, condition: str, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where the boolean column ``condition`` holds, projected to ``columns``.
+
+    Written as a generator over a zero-or-one element array rather than a
+    filter: a filter on a computed column is pushed below the projection
+    that computes it with the whole expression inlined, which would evaluate
+    the conformance twice per row.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    empty = F.array().cast(f"array<struct<{_struct_ddl(df, columns)}>>")
+    return df.select(F.inline(F.when(F.col(condition), F.array(row)).otherwise(empty)))
+
+
+def _struct_ddl(df: DataFrame, columns: list[str]) -> str:
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return ",".join(f"`{c}`:{types[c]}" for c in columns)
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Message key and value as UTF-8 text, dropping the other envelope columns."""
     return messages.select(
@@ -121,6 +161,18 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
+def conform_values(df: DataFrame, keep: list | None = None) -> DataFrame:
+    """Rows of JSON text in ``value`` with their canonical reading and verdict.
+
+    Adds ``value_text`` (the value as UTF-8 text), ``parseable``, the
+    canonical reading columns, ``reasons`` and ``valid``; ``keep`` columns
+    come first.
+    """
+    text = df.select(*(keep or []), F.col("value").cast("string").alias("value_text"))
+    names = text.columns
+    return conform_objects(text, F.try_parse_json(F.col("value_text")), names)
+
+
 def conform_messages(messages: DataFrame) -> DataFrame:
     """Every message with its canonical reading, ``parseable``, ``valid`` and ``reasons``.
 
@@ -128,29 +180,8 @@ def conform_messages(messages: DataFrame) -> DataFrame:
     ``offset``, ``timestamp``). The result is the shared base of
     normalisation, validation and quarantine.
     """
-    text = F.col("value").cast("string")
-    parsed = messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("ingest_time"),
-        text.alias("value_text"),
-        F.try_parse_json(text).alias("_v"),
-    )
-    parseable = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    conformed = parsed.select(
-        "partition",
-        "offset",
-        "ingest_time",
-        "value_text",
-        parseable.alias("parseable"),
-        *reading_columns(F.col("_v")),
-    )
-    return conformed.withColumn("reasons", reasons_column(F.col("parseable"))).withColumn(
-        "valid", F.size("reasons") == 0
-    )
-
-
-CANONICAL = ["partition", "offset", "ingest_time", "device_id", "event_time", *MEASURES, "status", "alerts"]
+    keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("ingest_time")]
+    return conform_values(messages, keep)
 
 
 def normalize_messages(messages: DataFrame) -> DataFrame:
@@ -158,7 +189,7 @@ def normalize_messages(messages: DataFrame) -> DataFrame:
 
     Null, empty, truncated and non-object values give no row.
     """
-    return conform_messages(messages).filter("parseable").select(*CANONICAL)
+    return keep_rows(conform_messages(messages), "parseable", CANONICAL)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -168,25 +199,20 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 def valid_readings(messages: DataFrame) -> DataFrame:
     """Canonical readings of the messages that pass validation."""
-    return conform_messages(messages).filter("valid").select(*CANONICAL)
+    return keep_rows(conform_messages(messages), "valid", CANONICAL)
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages failing validation with their raw text and reasons."""
-    return (
-        conform_messages(messages)
-        .filter(~F.col("valid"))
-        .select("partition", "offset", "ingest_time", F.col("value_text").alias("value"), "reasons")
-    )
+    conformed = conform_messages(messages).withColumn("invalid", ~F.col("valid"))
+    kept = keep_rows(conformed, "invalid", ["partition", "offset", "ingest_time", "value_text", "reasons"])
+    return kept.withColumnRenamed("value_text", "value")
 
 
 def explode_alerts(readings: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per reported alert with its 0-based position; repeats kept."""
     return readings.select(
-        *keys,
-        F.posexplode("alerts").alias("pos", "alert"),
-        "device_id",
-        "event_time",
+        *keys, F.posexplode("alerts").alias("pos", "alert"), "device_id", "event_time"
     ).select(*keys, F.col("pos").cast("int").alias("pos"), "device_id", "event_time", "alert")
 
 
@@ -197,11 +223,12 @@ def dump_readings(dumps: DataFrame) -> DataFrame:
     gives no rows. ``pos`` is the element's 0-based index.
     """
     arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    elements = dumps.select("path", F.posexplode(arr).alias("pos", "_v"))
-    conformed = elements.select(
-        "path", F.col("pos").cast("int").alias("pos"), *reading_columns(F.col("_v"))
-    )
-    return conformed.withColumn("reasons", reasons_column()).withColumn("valid", F.size("reasons") == 0)
+    elements = dumps.select("path", F.posexplode(arr).alias("pos", "_e"))
+    conformed = conform_objects(elements, F.col("_e"), ["path", F.col("pos").cast("int").alias("pos")])
+    # An element that is not an object has no fields; it is judged on them like any other reading.
+    return conformed.withColumn("reasons", F.when(F.col("parseable"), F.col("reasons")).otherwise(
+        F.array(*[F.lit(r) for r in ("no_device", "no_time", "unknown_status")])
+    )).withColumn("valid", F.size("reasons") == 0)
 
 
 def invalid_dump_files(dumps: DataFrame) -> DataFrame:
@@ -210,9 +237,6 @@ def invalid_dump_files(dumps: DataFrame) -> DataFrame:
     return dumps.filter(arr.isNull()).select("path", F.length("body").alias("chars"))
 
 
-DUMP_COLUMNS = ["path", "pos", "device_id", "event_time", *MEASURES, "status", "alerts"]
-
-
 def normalize_dumps(dumps: DataFrame) -> DataFrame:
     """Canonical readings of history dump files, one per array element."""
     return dump_readings(dumps).select(*DUMP_COLUMNS)
@@ -220,11 +244,8 @@ def normalize_dumps(dumps: DataFrame) -> DataFrame:
 
 def normalize_bulk_lines(lines: DataFrame) -> DataFrame:
     """Canonical readings of all-string JSON lines; event time is always null."""
-    v = F.try_parse_json(F.col("line"))
-    parsed = lines.select("path", "line_no", v.alias("_v"))
-    return parsed.filter(F.schema_of_variant("_v").startswith("OBJECT")).select(
-        "path", "line_no", *reading_columns(F.col("_v"), with_time=False)
-    ).select("path", "line_no", "device_id", "event_time", *MEASURES, "status", "alerts")
+    conformed = conform_objects(lines, F.try_parse_json(F.col("line")), ["path", "line_no"], with_time=False)
+    return keep_rows(conformed, "parseable", ["path", "line_no", *READING])
 
 
 def fixed_parse(text: Column) -> list[Column]:
