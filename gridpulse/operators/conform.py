@@ -153,6 +153,16 @@ def _struct_ddl(df: DataFrame, columns: list[str]) -> str:
     return ",".join(f"`{c}`:{types[c]}" for c in columns)
 
 
+def valid_rows(conformed: DataFrame, columns: list[str]) -> DataFrame:
+    """Conformed rows that pass validation, projected to ``columns``."""
+    return keep_rows(conformed, "valid", columns)
+
+
+def invalid_rows(conformed: DataFrame, columns: list[str]) -> DataFrame:
+    """Conformed rows that fail validation, projected to ``columns``."""
+    return keep_rows(conformed.withColumn("_invalid", ~F.col("valid")), "_invalid", columns)
+
+
 def decode_envelope(messages: DataFrame) -> DataFrame:
     """Message key and value as UTF-8 text, dropping the other envelope columns."""
     return messages.select(
@@ -204,8 +214,7 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages failing validation with their raw text and reasons."""
-    conformed = conform_messages(messages).withColumn("invalid", ~F.col("valid"))
-    kept = keep_rows(conformed, "invalid", ["partition", "offset", "ingest_time", "value_text", "reasons"])
+    kept = invalid_rows(conform_messages(messages), ["partition", "offset", "ingest_time", "value_text", "reasons"])
     return kept.withColumnRenamed("value_text", "value")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions.ids import canonical_device_id
 from gridpulse.functions.numbers import float_as_decimal_double, is_finite, round_half_away
 from gridpulse.functions.times import parse_iso_instant
+from gridpulse.operators.conform import keep_rows
 from gridpulse.schema import ALERT_NAMES, DECIMALS, HISTORY_STORED, MEASURES, RANGES, STATUSES
 
 STORED_COLUMNS = [f.name for f in HISTORY_STORED.fields]
@@ -29,21 +30,21 @@ def clean_history(history: DataFrame) -> DataFrame:
 
     The row filter runs before the de-duplication so that the shuffle carries
     only rows that survive; both are functions of the stored columns, so the
-    order does not change the result.
+    order does not change the result. Rows are kept with
+    :func:`gridpulse.operators.conform.keep_rows` so the derived columns are
+    computed once per row.
     """
-    alert_items = F.try_variant_get(F.try_parse_json(F.col("alerts")), "$", "array<variant>")
+    alert_items = F.from_json(F.col("alerts"), "array<string>")
+    known = F.array(*[F.lit(a) for a in ALERT_NAMES])
     alerts_ok = F.coalesce(
-        F.forall(
-            alert_items,
-            lambda x: (F.schema_of_variant(x) == "STRING")
-            & F.variant_get(x, "$", "string").isin(*ALERT_NAMES),
-        ),
+        (F.size(F.array_except(alert_items, known)) == 0)
+        & (F.size(F.array_compact(alert_items)) == F.size(alert_items)),
         F.lit(False),
     )
     derived = {
         "_device": canonical_device_id(F.col("device_id")),
         "_time": parse_iso_instant(F.col("timestamp")),
-        "_alerts": F.transform(alert_items, lambda x: F.variant_get(x, "$", "string")),
+        "_alerts": alert_items,
         "_alerts_ok": alerts_ok,
     }
     for m in MEASURES:
@@ -61,9 +62,9 @@ def clean_history(history: DataFrame) -> DataFrame:
         v = F.col(f"_{m}")
         keep = keep & v.isNotNull() & is_finite(v) & (v >= lo) & (v <= hi)
 
+    kept = keep_rows(rows.withColumn("_keep", keep), "_keep", rows.columns)
     return (
-        rows.filter(keep)
-        .dropDuplicates(STORED_COLUMNS)
+        kept.dropDuplicates(STORED_COLUMNS)
         .select(
             F.col("_device").alias("device_id"),
             F.col("_time").alias("event_time"),

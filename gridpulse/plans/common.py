@@ -26,22 +26,37 @@ def prepare(spark: SparkSession) -> None:
     use_utc(spark)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source read by fewer tasks than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    then also do all of the JSON parsing. Below the default parallelism the
+    raw rows are shuffled round-robin over that many tasks first; a source
+    that already has enough splits is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's messages as a bounded batch."""
     prepare(spark)
-    return landed_messages(spark, table_path(folder, MESSAGES))
+    return spread(landed_messages(spark, table_path(folder, MESSAGES)))
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's messages as a stream, from the earliest landed message."""
     prepare(spark)
-    return landed_message_stream(spark, folder, f"{MESSAGES}.parquet")
+    stream = landed_message_stream(spark, folder, f"{MESSAGES}.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """Stored history rows as landed."""
     prepare(spark)
-    return read_table(spark, folder, HISTORY)
+    return spread(read_table(spark, folder, HISTORY))
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +70,9 @@ def valid_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Any table of the folder, spread over the cores when it has few splits."""
     prepare(spark)
-    return read_table(spark, folder, name)
+    return spread(read_table(spark, folder, name))
 
 
 def local_path(uri: str) -> str:

@@ -157,11 +157,11 @@ def archive_reparse(spark: SparkSession, folder: str) -> DataFrame:
     archive_path = build_raw_archive(spark, folder)
     archive = spark.read.parquet(archive_path)
     conformed = conform.conform_values(archive)
-    readings = conformed.filter("valid").select(*conform.READING)
+    readings = conform.valid_rows(conformed, conform.READING)
     root = run_folder(spark, "reparse")
     append_parquet(readings.withColumn("event_date", F.to_date("event_time")), f"{root}/history", ["event_date"])
     append_parquet(
-        conformed.filter(~F.col("valid")).select(F.col("value_text").alias("value"), "reasons"),
+        conform.invalid_rows(conformed, ["value_text", "reasons"]).withColumnRenamed("value_text", "value"),
         f"{root}/quarantine",
     )
     log.info("archive re-parse wrote %s", root)
