@@ -10,13 +10,15 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with every column as text (no type inference).
 
     Quotes inside fields are doubled, as RFC 4180 writes them; fields may
-    span lines.
+    span lines; spaces around values are kept.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

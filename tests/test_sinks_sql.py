@@ -11,12 +11,12 @@ from gridpulse.sources.files import csv_scan
 
 def test_csv_export_round_trip(spark, scratch):
     # Made-up names for the test, with commas, quotes and non-ASCII letters.
-    rows = [('Café "Le Coin", Ltd', 3), (None, 2), ("Plain", 10)]
+    rows = [('Café "Le Coin", Ltd', 3), (None, 2), ("Plain  ", 10)]
     df = spark.createDataFrame(rows, "name string, total_red_violations long")
     folder = export_csv(df, scratch)
     back = csv_scan(spark, folder).collect()
     assert sorted((r.name, r.total_red_violations) for r in back if r.name is not None) == sorted(
-        [('Café "Le Coin", Ltd', "3"), ("Plain", "10")]
+        [('Café "Le Coin", Ltd', "3"), ("Plain  ", "10")]
     )
     assert [r.total_red_violations for r in back if r.name is None] == ["2"]
     assert export_csv(df, scratch) != folder
