@@ -281,17 +281,29 @@ def ingest_lag(readings: DataFrame, width: str = "1 hour", late_ms: int = 60000)
 
 
 def daily_quality_report(conformed: DataFrame) -> DataFrame:
-    """Per UTC ingest day: messages per failure reason, plus ``valid`` and ``all``."""
-    labels = F.concat(
-        "reasons",
-        F.when(F.col("valid"), F.array(F.lit("valid"))).otherwise(F.array().cast("array<string>")),
-        F.array(F.lit("all")),
+    """Per UTC ingest day: messages per failure reason, plus ``valid`` and ``all``.
+
+    ``valid`` and ``all`` come from one conditional count per day, so every
+    day has both rows (``valid`` may be 0); each failure reason that occurs
+    adds a row, a message with several reasons counting under each.
+    """
+    per_day = conformed.select(F.to_date("ingest_time").alias("day"), "valid", "reasons")
+    totals = per_day.groupBy("day").agg(
+        F.count_if(F.col("valid")).alias("valid"), F.count(F.lit(1)).alias("all")
     )
-    return (
-        conformed.select(F.to_date("ingest_time").alias("day"), F.explode(labels).alias("reason"))
+    summary = totals.select(
+        "day",
+        F.explode(F.array(
+            F.struct(F.lit("valid").alias("reason"), F.col("valid").alias("messages")),
+            F.struct(F.lit("all").alias("reason"), F.col("all").alias("messages")),
+        )).alias("r"),
+    ).select("day", "r.reason", "r.messages")
+    failures = (
+        per_day.select("day", F.explode("reasons").alias("reason"))
         .groupBy("day", "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+    return summary.unionByName(failures)
 
 
 def latest_per_device(readings: DataFrame, columns: list[str], order: list[str]) -> DataFrame:

@@ -14,6 +14,15 @@ GROUP BY name
 """
 
 
+# SQL for the rows per (name, violation type), per name and overall, over a view named ``inspection_rows``.
+VIOLATION_ROLLUP = """
+SELECT CASE grouping(name, violation_type) WHEN 0 THEN 'name_type' WHEN 1 THEN 'name' ELSE 'all' END AS level,
+       name, violation_type, count(*) AS rows
+FROM inspection_rows
+GROUP BY ROLLUP (name, violation_type)
+"""
+
+
 def red_violation_counts(rows: DataFrame, view: str = "inspections") -> DataFrame:
     """RED violations per business name, through a named view queried in SQL.
 

@@ -106,6 +106,10 @@ def daily_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_quality_report(conform.conform_messages(messages(spark, folder)))
 
 
+# SQL for the number of messages in the topic, over a view named ``bess_messages``.
+MESSAGE_COUNT = "SELECT count(*) AS rows FROM bess_messages"
+
+
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of messages in the topic."""
     return analytics.count_rows(messages(spark, folder))

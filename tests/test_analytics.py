@@ -168,3 +168,19 @@ def test_latest_and_dedupe(spark):
     assert sorted((r.device_id, r.event_time.hour, r.temperature) for r in first) == [("bess1", 9, 32.0), ("bess1", 10, 30.0), ("bess2", 8, 33.0)]
     silent = analytics.silent_devices(df.select("device_id", "event_time")).collect()
     assert [(r.device_id, r.silent_hours) for r in silent] == [("bess2", 2.0)]
+
+
+def test_daily_quality_report_has_valid_and_all_per_day(spark):
+    from datetime import datetime
+
+    from gridpulse.operators import conform
+    from tests.helpers import envelope, reading_json
+
+    msgs = envelope(spark, [reading_json(), "{bad", None], ingest=datetime(2024, 3, 1)).unionByName(
+        envelope(spark, ["{bad"], first_offset=10, ingest=datetime(2024, 3, 2))
+    )
+    got = {(str(r.day), r.reason): r.messages for r in analytics.daily_quality_report(conform.conform_messages(msgs)).collect()}
+    assert got == {
+        ("2024-03-01", "valid"): 1, ("2024-03-01", "all"): 3, ("2024-03-01", "corrupt"): 2,
+        ("2024-03-02", "valid"): 0, ("2024-03-02", "all"): 1, ("2024-03-02", "corrupt"): 1,
+    }
