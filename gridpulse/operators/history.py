@@ -28,9 +28,10 @@ def clean_history(history: DataFrame) -> DataFrame:
     identical in every stored column count once; rows that only share device
     and time all stay.
 
-    The row filter runs before the de-duplication so that the shuffle carries
-    only rows that survive; both are functions of the stored columns, so the
-    order does not change the result. Rows are kept with
+    Copies are collapsed on the raw stored columns before anything is
+    derived, so the de-duplication is a hash aggregation over plain columns;
+    validity is a function of the stored columns, so the order of the two
+    steps does not change the result. Rows are kept with
     :func:`gridpulse.operators.conform.keep_rows` so the derived columns are
     computed once per row.
     """
@@ -49,7 +50,9 @@ def clean_history(history: DataFrame) -> DataFrame:
     }
     for m in MEASURES:
         derived[f"_{m}"] = round_half_away(float_as_decimal_double(F.col(m)), DECIMALS[m])
-    rows = history.select(*STORED_COLUMNS).withColumns(derived)
+    # Copies collapse first, on the raw stored columns: a hash aggregate whose
+    # partial step folds repeated rows in every task before the shuffle.
+    rows = history.select(*STORED_COLUMNS).distinct().withColumns(derived)
 
     keep = (
         F.col("_device").isNotNull()
@@ -62,17 +65,15 @@ def clean_history(history: DataFrame) -> DataFrame:
         v = F.col(f"_{m}")
         keep = keep & v.isNotNull() & is_finite(v) & (v >= lo) & (v <= hi)
 
-    kept = keep_rows(rows.withColumn("_keep", keep), "_keep", rows.columns)
-    return (
-        kept.dropDuplicates(STORED_COLUMNS)
-        .select(
-            F.col("_device").alias("device_id"),
-            F.col("_time").alias("event_time"),
-            *[F.col(f"_{m}").alias(m) for m in MEASURES],
-            "status",
-            F.col("_alerts").alias("alerts"),
-        )
-    )
+    canonical = [
+        F.col("_device").alias("device_id"),
+        F.col("_time").alias("event_time"),
+        *[F.col(f"_{m}").alias(m) for m in MEASURES],
+        "status",
+        F.col("_alerts").alias("alerts"),
+    ]
+    projected = rows.withColumn("_keep", keep).select(*canonical, "_keep")
+    return keep_rows(projected, "_keep", list(READING))
 
 
 def history_lookup(

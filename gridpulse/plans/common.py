@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import conform
 from gridpulse.operators.history import clean_history
-from gridpulse.session import read_table, table_path, use_utc
+from gridpulse.session import read_table, table_path, use_utc, work_root
 from gridpulse.sources.topic import landed_message_stream, landed_messages
 
 log = logging.getLogger("gridpulse")
@@ -64,6 +64,24 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_history(history(spark, folder))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads the same derived input in several branches (a
+    summary joined back to its rows), so the input is computed once instead
+    of once per branch, and its lineage is cut.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def clean_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean history readings, materialised for jobs that read them more than once."""
+    return materialize(clean(spark, folder))
+
+
 def valid_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical readings of the valid topic messages."""
     return conform.valid_readings(messages(spark, folder))

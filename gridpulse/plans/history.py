@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridpulse.operators import analytics, formats, models, sequences
 from gridpulse.operators import history as hist
 from gridpulse.operators import sql as sqlops
-from gridpulse.plans.common import clean, history, log
+from gridpulse.plans.common import clean, clean_once, history, log
 from gridpulse.schema import HISTORY_STORED
 from gridpulse.session import run_folder
 from gridpulse.sinks.files import compact_partitions, new_version_folder, overwrite_parquet, read_parquet
@@ -61,12 +61,12 @@ def reported_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def derived_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Apparent power, frequency deviation and energy since the previous reading."""
-    return sequences.derived_metrics(clean(spark, folder), max_gap="1 day")
+    return sequences.derived_metrics(clean_once(spark, folder), max_gap="1 day")
 
 
 def daily_device_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Energy per device and UTC day from consecutive readings."""
-    return sequences.daily_energy(sequences.derived_metrics(clean(spark, folder), max_gap="1 day"))
+    return sequences.daily_energy(sequences.derived_metrics(clean_once(spark, folder), max_gap="1 day"))
 
 
 def historical_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,17 +97,17 @@ def status_share_by_device_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Every status change between consecutive readings of a device."""
-    return sequences.status_transitions(clean(spark, folder))
+    return sequences.status_transitions(clean_once(spark, folder))
 
 
 def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Maximal runs of consecutive fault readings per device."""
-    return sequences.fault_episodes(clean(spark, folder))
+    return sequences.fault_episodes(clean_once(spark, folder))
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silences over six hours between consecutive readings of a device."""
-    return sequences.reporting_gaps(clean(spark, folder), "6 hours")
+    return sequences.reporting_gaps(clean_once(spark, folder), "6 hours")
 
 
 def hottest_devices_top10(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Readings over three standard deviations from their device's mean temperature."""
-    return analytics.measure_outliers(clean(spark, folder), "temperature", 3.0)
+    return analytics.measure_outliers(clean_once(spark, folder), "temperature", 3.0)
 
 
 def stringify_result(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,10 @@ def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Activity sessions of each device, split by silences over 30 minutes."""
-    return sequences.reporting_sessions(valid_topic(spark, folder).select("device_id", "event_time"))
+    from gridpulse.plans.common import materialize
+
+    readings = materialize(valid_topic(spark, folder).select("device_id", "event_time"))
+    return sequences.reporting_sessions(readings)
 
 
 def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
