@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.schema import ALERT_NAMES, MEASURES
+from gridpulse.schema import ALERT_NAMES, MEASURES, REASONS
 
 # Threshold rules: (rule name, measure, comparison, limit). All comparisons are strict.
 THRESHOLD_RULES = (
@@ -283,27 +283,20 @@ def ingest_lag(readings: DataFrame, width: str = "1 hour", late_ms: int = 60000)
 def daily_quality_report(conformed: DataFrame) -> DataFrame:
     """Per UTC ingest day: messages per failure reason, plus ``valid`` and ``all``.
 
-    ``valid`` and ``all`` come from one conditional count per day, so every
-    day has both rows (``valid`` may be 0); each failure reason that occurs
-    adds a row, a message with several reasons counting under each.
+    One aggregate of conditional counts per day (partial per task), then
+    unpivoted: every day has ``valid`` (possibly 0) and ``all``; a failure
+    reason appears on the days it occurs, a message with several reasons
+    counting under each.
     """
-    per_day = conformed.select(F.to_date("ingest_time").alias("day"), "valid", "reasons")
-    totals = per_day.groupBy("day").agg(
-        F.count_if(F.col("valid")).alias("valid"), F.count(F.lit(1)).alias("all")
-    )
-    summary = totals.select(
+    counts = [F.count_if(F.col("valid")).alias("valid"), F.count(F.lit(1)).alias("all")]
+    counts += [F.count_if(F.array_contains("reasons", r)).alias(r) for r in REASONS]
+    per_day = conformed.groupBy(F.to_date("ingest_time").alias("day")).agg(*counts)
+    labels = ["valid", "all", *REASONS]
+    unpivoted = per_day.select(
         "day",
-        F.explode(F.array(
-            F.struct(F.lit("valid").alias("reason"), F.col("valid").alias("messages")),
-            F.struct(F.lit("all").alias("reason"), F.col("all").alias("messages")),
-        )).alias("r"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("reason"), F.col(n).alias("messages")) for n in labels])).alias("r"),
     ).select("day", "r.reason", "r.messages")
-    failures = (
-        per_day.select("day", F.explode("reasons").alias("reason"))
-        .groupBy("day", "reason")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
-    return summary.unionByName(failures)
+    return unpivoted.filter(F.col("reason").isin("valid", "all") | (F.col("messages") > 0))
 
 
 def latest_per_device(readings: DataFrame, columns: list[str], order: list[str]) -> DataFrame:
