@@ -105,6 +105,11 @@ def fault_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.fault_episodes(clean_once(spark, folder))
 
 
+def overheating_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive readings above 35 degrees per device, with start, end, length and peak."""
+    return sequences.overheating_episodes(clean_once(spark, folder), 35.0)
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silences over six hours between consecutive readings of a device."""
     return sequences.reporting_gaps(clean_once(spark, folder), "6 hours")
