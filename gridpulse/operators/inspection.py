@@ -23,6 +23,35 @@ GROUP BY ROLLUP (name, violation_type)
 """
 
 
+# Header names of the inspection export and the column names the reports use.
+EXPORT_COLUMNS = {
+    "Name": "name",
+    "Address": "address",
+    "City": "city",
+    "Inspection Date": "inspection_date",
+    "Inspection Type": "inspection_type",
+    "Inspection Result": "inspection_result",
+    "Violation Type": "violation_type",
+    "Violation Code": "violation_code",
+    "Violation Description": "violation_description",
+    "Violation Points": "violation_points",
+    "Record ID": "record_id",
+}
+
+
+def from_export_csv(spark, path: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Inspection rows from the header CSV export, all text, with report column names.
+
+    Only the columns present in the file's header are kept.
+    """
+    from gridpulse.operators.columns import select_rename
+    from gridpulse.sources.files import csv_scan
+
+    raw = csv_scan(spark, path)
+    wanted = {k: v for k, v in (mapping or EXPORT_COLUMNS).items() if k in raw.columns}
+    return select_rename(raw, wanted)
+
+
 def red_violation_counts(rows: DataFrame, view: str = "inspections") -> DataFrame:
     """RED violations per business name, through a named view queried in SQL.
 

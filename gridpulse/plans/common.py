@@ -34,10 +34,13 @@ def spread(df: DataFrame) -> DataFrame:
     raw rows are shuffled round-robin over that many tasks first; a source
     that already has enough splits is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (Spark Connect) keep the source as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,3 +68,21 @@ def test_save_table_replaces(spark, scratch):
     save_table(df, "testdb2", "t", f"{scratch}/t")
     back = save_table(df.filter("x = 1"), "testdb2", "t", f"{scratch}/t")
     assert [r.x for r in back.collect()] == [1]
+
+
+def test_inspection_csv_export_is_renamed_and_counted(spark, scratch):
+    from gridpulse.operators.columns import equality_filter, flatten_struct, select_rename, threshold_filter
+
+    # Made-up inspection lines for the test.
+    with open(f"{scratch}/export.csv", "w") as fh:
+        fh.write('Name,Violation Type,City\n"Harbor Burger Co",RED,X\n"Harbor Burger Co",red,X\n,RED,Y\n"Twin, Wok",RED,Z\n')
+    rows = inspection.from_export_csv(spark, f"{scratch}/export.csv")
+    assert rows.columns == ["name", "city", "violation_type"] or set(rows.columns) == {"name", "violation_type", "city"}
+    got = {(r.name, r.total_red_violations) for r in inspection.red_violation_counts(rows).collect()}
+    assert got == {("Harbor Burger Co", 1), (None, 1), ("Twin, Wok", 1)}
+    df = spark.createDataFrame([(35.0, "RED"), (35.1, "red"), (None, "RED")], "temperature double, `Violation Type` string")
+    assert [r.temperature for r in threshold_filter(df, "temperature", 35.0).collect()] == [35.1]
+    assert select_rename(df, {"Violation Type": "violation_type"}).columns == ["violation_type"]
+    assert equality_filter(select_rename(df, {"Violation Type": "v"}), "v", "RED").count() == 2
+    nested = spark.createDataFrame([(1, (2, "a"))], "id int, data struct<x:int, y:string>")
+    assert flatten_struct(nested, "data").columns == ["id", "x", "y"]
