@@ -44,7 +44,7 @@ def text_files(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
     from pyspark.sql import functions as F
 
     if whole_files:
-        df = spark.read.option("wholetext", True).text(path)
+        df = spark.read.text(path, wholetext=True)
         return df.select(F.input_file_name().alias("path"), F.col("value").alias("body"))
     df = spark.read.text(path)
     return df.select(F.input_file_name().alias("path"), F.col("value").alias("line"))
