@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.schema import ALERT_NAMES, MEASURES, REASONS
+from gridpulse.schema import MEASURES, REASONS
 
 # Threshold rules: (rule name, measure, comparison, limit). All comparisons are strict.
 THRESHOLD_RULES = (
