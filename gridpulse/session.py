@@ -24,6 +24,32 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Session settings for large inputs: adaptive execution with skew handling,
+# input splits and shuffle partitions sized for executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def tune_for_scale(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`SCALE_SETTINGS` (plus ``overrides``) to a session that reads large inputs.
+
+    With adaptive execution the shuffle partition count is an upper bound:
+    small stages are coalesced to about 256 MB per task, and skewed join
+    partitions are split.
+    """
+    for key, value in {**SCALE_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def work_root(spark: SparkSession) -> str:
     """Root folder for job outputs, checkpoints and lineage cuts.
 

@@ -27,3 +27,12 @@ def test_json_scans(spark, scratch):
     assert [(r.device_id, r.voltage) for r in dump] == [("bess-1", 370.5), ("bess-2", 371.0)]
     whole = text_files(spark, f"{scratch}/dump.json", whole_files=True).collect()
     assert len(whole) == 1 and whole[0].body.startswith("[")
+
+
+def test_tune_for_scale_sets_session(spark):
+    from gridpulse.session import tune_for_scale
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    tune_for_scale(spark, {"spark.sql.shuffle.partitions": before})
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
