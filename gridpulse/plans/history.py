@@ -69,6 +69,11 @@ def daily_device_energy(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.daily_energy(sequences.derived_metrics(clean_once(spark, folder), max_gap="1 day"))
 
 
+def device_health_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and day: readings, fault share, breaches, longest silence and energy."""
+    return sequences.device_health_daily(clean_once(spark, folder), max_gap="1 day")
+
+
 def historical_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily mean temperature per device, change and trailing seven-day mean."""
     return sequences.historical_trend(clean(spark, folder), "temperature")
