@@ -93,8 +93,9 @@ def test_explode_alerts_keeps_repeats_and_positions(spark):
     assert got == [(0, 0, "over_current"), (0, 1, "over_current"), (1, 0, "fan_failure"), (3, 0, "low_voltage"), (5, 0, "low_voltage")]
 
 
-def test_topic_matches_row_by_row_rules(spark, small):
-    path = f"{small}/bess_messages.parquet"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_topic_matches_row_by_row_rules(spark, data_root, folder):
+    path = f"{data_root}/{folder}/bess_messages.parquet"
     got = {(r.partition, r.offset): r for r in conform.conform_messages(spark.read.parquet(path)).collect()}
     table = pq.read_table(path).to_pylist()
     assert len(got) == len(table)
