@@ -50,7 +50,13 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic's messages as a stream, from the earliest landed message."""
+    """The topic's messages as a stream, from the earliest landed message.
+
+    The landed table is one file, which a file stream reads in one task; the
+    round-robin repartition spreads each micro-batch over the cores before
+    parsing. A Kafka source gets the same effect without a shuffle from its
+    ``minPartitions`` option (see :func:`gridpulse.sources.topic.kafka_options`).
+    """
     prepare(spark)
     stream = landed_message_stream(spark, folder, f"{MESSAGES}.parquet")
     return stream.repartition(spark.sparkContext.defaultParallelism)
