@@ -115,6 +115,11 @@ def overheating_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.overheating_episodes(clean_once(spark, folder), 35.0)
 
 
+def alert_escalations(spark: SparkSession, folder: str) -> DataFrame:
+    """Threshold breaches sustained over three or more consecutive readings of a device."""
+    return sequences.alert_escalations(clean_once(spark, folder), min_readings=3)
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silences over six hours between consecutive readings of a device."""
     return sequences.reporting_gaps(clean_once(spark, folder), "6 hours")
