@@ -25,3 +25,12 @@ def threshold_filter(df: DataFrame, column: str, limit: float) -> DataFrame:
 def equality_filter(df: DataFrame, column: str, value: str) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly (case and spaces count)."""
     return df.filter(F.col(column) == value)
+
+
+def inline_array(df: DataFrame, column: str) -> DataFrame:
+    """One row per element of an array-of-structs column, its fields lifted beside the other columns.
+
+    An empty or null array gives no row.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns if c != column]
+    return df.select(*others, F.inline(F.col(f"`{column}`")))
