@@ -4,14 +4,14 @@ import duckdb
 import pytest
 
 from gridpulse.operators.inspection import RED_VIOLATIONS_PER_NAME, VIOLATION_ROLLUP
-from gridpulse.plans import inspection, topic
+from gridpulse.plans import history, history_sql, inspection, topic
 
 
 @pytest.fixture(scope="module")
 def duck(data_root):
     con = duckdb.connect()
     folder = f"{data_root}/sf0.01"
-    for name in ("inspection_rows", "bess_messages"):
+    for name in ("inspection_rows", "bess_messages", "bess_history"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     con.execute("CREATE VIEW inspections AS SELECT * FROM inspection_rows")
     return con, folder
@@ -23,10 +23,17 @@ def duck(data_root):
         (inspection.inspection_red_counts, RED_VIOLATIONS_PER_NAME),
         (inspection.inspection_violation_rollup, VIOLATION_ROLLUP),
         (topic.row_count, topic.MESSAGE_COUNT),
+        (history.clean_history, history_sql.CLEAN_HISTORY),
+        (history.hottest_devices_top10, history_sql.HOTTEST_DEVICES),
+        (history.exact_daily_distinct_devices, history_sql.DAILY_DISTINCT_DEVICES),
+        (history.daily_alert_counts, history_sql.DAILY_ALERT_COUNTS),
+        (history.alert_agreement, history_sql.ALERT_AGREEMENT),
+        (history.reported_alert_counts, history_sql.REPORTED_ALERT_COUNTS),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
     con, folder = duck
-    expected = sorted(map(tuple, con.execute(sql).fetchall()), key=repr)
-    got = sorted((tuple(r) for r in job(spark, folder).collect()), key=repr)
+    key = lambda r: tuple(tuple(v) if isinstance(v, list) else v for v in r)
+    expected = sorted(map(key, con.execute(sql).fetchall()), key=repr)
+    got = sorted((key(r) for r in job(spark, folder).collect()), key=repr)
     assert got == expected
