@@ -97,3 +97,33 @@ per_reading AS (
 )
 SELECT day, alert, CAST(sum(n) AS BIGINT) AS occurrences, count(*) AS readings FROM per_reading GROUP BY 1, 2
 """
+
+# One row per clean reading and threshold rule it breaches, with the tested value.
+THRESHOLD_ALERTS = f"""
+WITH clean AS ({CLEAN_HISTORY})
+SELECT device_id, event_time, 'temperature_high' AS rule, temperature AS value FROM clean WHERE temperature > 35
+UNION ALL SELECT device_id, event_time, 'low_voltage', voltage FROM clean WHERE voltage < 365
+UNION ALL SELECT device_id, event_time, 'over_current', current FROM clean WHERE current > 19
+UNION ALL SELECT device_id, event_time, 'battery_depleted', state_of_charge FROM clean WHERE state_of_charge < 15
+"""
+
+# Readings and the share in each status per device and UTC day.
+STATUS_SHARE_BY_DEVICE_DAY = f"""
+WITH clean AS ({CLEAN_HISTORY})
+SELECT device_id, CAST(event_time AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE status = 'operational') / count(*) AS operational_share,
+       count(*) FILTER (WHERE status = 'maintenance') / count(*) AS maintenance_share,
+       count(*) FILTER (WHERE status = 'fault') / count(*) AS fault_share
+FROM clean GROUP BY 1, 2
+"""
+
+# Silences longer than six hours between consecutive readings of a device.
+REPORTING_GAPS = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+ordered AS (
+  SELECT device_id, event_time, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS prev_time FROM clean
+)
+SELECT device_id, prev_time AS gap_start, event_time AS gap_end,
+       (epoch_us(event_time) - epoch_us(prev_time)) / 3.6e9 AS gap_hours
+FROM ordered WHERE epoch_us(event_time) - epoch_us(prev_time) > CAST(21600000000 AS BIGINT)
+"""

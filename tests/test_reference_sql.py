@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from gridpulse.operators.inspection import RED_VIOLATIONS_PER_NAME, VIOLATION_ROLLUP
-from gridpulse.plans import history, history_sql, inspection, topic
+from gridpulse.plans import history, history_sql, inspection, topic, topic_sql
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,11 @@ def duck(data_root):
         (history.daily_alert_counts, history_sql.DAILY_ALERT_COUNTS),
         (history.alert_agreement, history_sql.ALERT_AGREEMENT),
         (history.reported_alert_counts, history_sql.REPORTED_ALERT_COUNTS),
+        (history.threshold_alerts, history_sql.THRESHOLD_ALERTS),
+        (history.status_share_by_device_day, history_sql.STATUS_SHARE_BY_DEVICE_DAY),
+        (history.reporting_gaps, history_sql.REPORTING_GAPS),
+        (topic.repeated_messages, topic_sql.REPEATED_MESSAGES),
+        (topic.device_id_spellings, topic_sql.DEVICE_ID_SPELLINGS),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
