@@ -27,3 +27,91 @@ SELECT json_extract_string(j, '$.device_id') AS raw_id,
 FROM parsed WHERE json_type(j, '$.device_id') = 'VARCHAR'
 GROUP BY 1
 """
+
+# Every message with its canonical reading fields and JSON field types (helper for the statements below).
+_CONFORMED = r"""
+WITH msgs AS (
+  SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS ingest_time, decode(value) AS text FROM bess_messages
+),
+objects AS (
+  SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) AND json_type(CAST(text AS JSON)) = 'OBJECT'
+                 THEN CAST(text AS JSON) END AS j
+  FROM msgs
+),
+typed AS (
+  SELECT *,
+    json_type(j, '$.device_id') AS t_device, json_type(j, '$.timestamp') AS t_time, json_type(j, '$.status') AS t_status,
+    json_type(j, '$.alerts') AS t_alerts, json_type(j, '$.alert') AS t_alert,
+    json_type(j, '$.voltage') AS t_voltage, json_type(j, '$.current') AS t_current, json_type(j, '$.temperature') AS t_temperature,
+    json_type(j, '$.state_of_charge') AS t_soc, json_type(j, '$.power_output') AS t_power, json_type(j, '$.frequency') AS t_frequency
+  FROM objects
+),
+canonical AS (
+  SELECT partition, "offset", ingest_time, j IS NOT NULL AS parseable,
+    nullif(regexp_replace(lower(regexp_replace(CASE WHEN t_device = 'VARCHAR' THEN json_extract_string(j, '$.device_id') END, '^\s+|\s+$', '', 'g')), '^bess-', 'bess'), '') AS device_id,
+    CASE WHEN t_time = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
+         THEN try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time,
+    {measures},
+    CASE WHEN t_status = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
+    CASE WHEN t_alerts = 'ARRAY' THEN list_transform(list_filter(CAST(json_extract(j, '$.alerts[*]') AS JSON[]), lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$'))
+         WHEN t_alert = 'VARCHAR' THEN [json_extract_string(j, '$.alert')]
+         ELSE CAST([] AS VARCHAR[]) END AS alerts,
+    {present}
+  FROM typed
+)
+SELECT * FROM canonical
+"""
+
+_MEASURES = [
+    ("voltage", "t_voltage", 360, 400),
+    ("current", "t_current", 10, 20),
+    ("temperature", "t_temperature", 20, 45),
+    ("state_of_charge", "t_soc", 10, 100),
+    ("power_output", "t_power", 4500, 6000),
+    ("frequency", "t_frequency", 59.9, 60.2),
+]
+
+
+def _measure_sql(name: str, kind: str) -> str:
+    text = f"trim(json_extract_string(j, '$.{name}'), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.{name}') AS DOUBLE) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({text} AS DOUBLE) "
+        f"WHEN {kind} = 'VARCHAR' AND {text} = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS {name}"
+    )
+
+
+_CONFORMED = _CONFORMED.replace(
+    "{measures}", ",\n    ".join(_measure_sql(n, k) for n, k, _, _ in _MEASURES)
+).replace(
+    "{present}", ",\n    ".join(f"({k} IS NOT NULL AND {k} <> 'NULL') AS p_{n}" for n, k, _, _ in _MEASURES)
+)
+
+_BAD = " OR ".join(f"(p_{n} AND ({n} IS NULL OR isnan({n}) OR isinf({n})))" for n, _, _, _ in _MEASURES)
+_OUT = " OR ".join(f"({n} IS NOT NULL AND NOT isnan({n}) AND NOT isinf({n}) AND ({n} < {lo} OR {n} > {hi}))" for n, _, lo, hi in _MEASURES)
+
+# Every message with its sorted failure reasons and whether it is valid.
+VALIDATE_TELEMETRY = f"""
+WITH c AS ({_CONFORMED}),
+r AS (
+  SELECT partition, "offset",
+    CASE WHEN NOT parseable THEN ['corrupt'] ELSE list_filter([
+      CASE WHEN {_BAD} THEN 'bad_measure' END,
+      CASE WHEN device_id IS NULL THEN 'no_device' END,
+      CASE WHEN event_time IS NULL THEN 'no_time' END,
+      CASE WHEN {_OUT} THEN 'out_of_range' END,
+      CASE WHEN len(list_filter(alerts, lambda a: a NOT IN ('temperature_high', 'low_voltage', 'over_current', 'battery_depleted'))) > 0 THEN 'unknown_alert' END,
+      CASE WHEN status IS NULL OR status NOT IN ('operational', 'maintenance', 'fault') THEN 'unknown_status' END
+    ], lambda x: x IS NOT NULL) END AS reasons
+  FROM c
+)
+SELECT partition, "offset", len(reasons) = 0 AS valid, reasons FROM r
+"""
+
+# The canonical reading of every message whose value is a JSON object.
+NORMALIZE_TELEMETRY = f"""
+WITH c AS ({_CONFORMED})
+SELECT partition, "offset", ingest_time, device_id, event_time, voltage, current, temperature,
+       state_of_charge, power_output, frequency, status, alerts
+FROM c WHERE parseable
+"""

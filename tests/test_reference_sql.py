@@ -1,5 +1,7 @@
 """Jobs whose result SQL can state, compared with that SQL run in DuckDB."""
 
+import math
+
 import duckdb
 import pytest
 
@@ -34,11 +36,15 @@ def duck(data_root):
         (history.reporting_gaps, history_sql.REPORTING_GAPS),
         (topic.repeated_messages, topic_sql.REPEATED_MESSAGES),
         (topic.device_id_spellings, topic_sql.DEVICE_ID_SPELLINGS),
+        (topic.validate_telemetry, topic_sql.VALIDATE_TELEMETRY),
+        (topic.normalize_telemetry, topic_sql.NORMALIZE_TELEMETRY),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
     con, folder = duck
-    key = lambda r: tuple(tuple(v) if isinstance(v, list) else v for v in r)
+    key = lambda r: tuple(
+        tuple(v) if isinstance(v, list) else ("NaN" if isinstance(v, float) and math.isnan(v) else v) for v in r
+    )
     expected = sorted(map(key, con.execute(sql).fetchall()), key=repr)
     got = sorted((key(r) for r in job(spark, folder).collect()), key=repr)
     assert got == expected
