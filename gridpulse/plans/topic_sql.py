@@ -90,11 +90,11 @@ _CONFORMED = _CONFORMED.replace(
 _BAD = " OR ".join(f"(p_{n} AND ({n} IS NULL OR isnan({n}) OR isinf({n})))" for n, _, _, _ in _MEASURES)
 _OUT = " OR ".join(f"({n} IS NOT NULL AND NOT isnan({n}) AND NOT isinf({n}) AND ({n} < {lo} OR {n} > {hi}))" for n, _, lo, hi in _MEASURES)
 
-# Every message with its sorted failure reasons and whether it is valid.
-VALIDATE_TELEMETRY = f"""
+# Every message with its canonical reading, sorted failure reasons and validity (helper).
+_VERDICT = f"""
 WITH c AS ({_CONFORMED}),
 r AS (
-  SELECT partition, "offset",
+  SELECT c.*,
     CASE WHEN NOT parseable THEN ['corrupt'] ELSE list_filter([
       CASE WHEN {_BAD} THEN 'bad_measure' END,
       CASE WHEN device_id IS NULL THEN 'no_device' END,
@@ -105,7 +105,99 @@ r AS (
     ], lambda x: x IS NOT NULL) END AS reasons
   FROM c
 )
-SELECT partition, "offset", len(reasons) = 0 AS valid, reasons FROM r
+SELECT *, len(reasons) = 0 AS valid FROM r
+"""
+
+# Every message with its sorted failure reasons and whether it is valid.
+VALIDATE_TELEMETRY = f"""
+WITH v AS ({_VERDICT})
+SELECT partition, "offset", valid, reasons FROM v
+"""
+
+_VALID = f"""
+SELECT partition, "offset", ingest_time, device_id, event_time, voltage, current, temperature,
+       state_of_charge, power_output, frequency, status, alerts
+FROM ({_VERDICT}) WHERE valid
+"""
+
+# Messages failing validation with their raw text and reasons.
+QUARANTINE_MESSAGES = f"""
+WITH v AS ({_VERDICT})
+SELECT v.partition, v."offset", v.ingest_time, decode(m.value) AS value, v.reasons
+FROM v JOIN bess_messages m ON m.partition = v.partition AND m."offset" = v."offset"
+WHERE NOT v.valid
+"""
+
+# One row per reported alert of each parsed message, with its position.
+EXPLODE_ALERTS = f"""
+WITH c AS ({_CONFORMED})
+SELECT partition, "offset", CAST(generate_subscripts(alerts, 1) - 1 AS INTEGER) AS pos, device_id, event_time, unnest(alerts) AS alert
+FROM c WHERE parseable
+"""
+
+# One valid reading per device and event time: the earliest delivery.
+DEDUPE_READINGS = f"""
+WITH v AS ({_VALID})
+SELECT device_id, event_time,
+       arg_min(partition, (partition, "offset")) AS partition, arg_min("offset", (partition, "offset")) AS "offset",
+       arg_min(ingest_time, (partition, "offset")) AS ingest_time,
+       arg_min(voltage, (partition, "offset")) AS voltage, arg_min(current, (partition, "offset")) AS current,
+       arg_min(temperature, (partition, "offset")) AS temperature, arg_min(state_of_charge, (partition, "offset")) AS state_of_charge,
+       arg_min(power_output, (partition, "offset")) AS power_output, arg_min(frequency, (partition, "offset")) AS frequency,
+       arg_min(status, (partition, "offset")) AS status, arg_min(alerts, (partition, "offset")) AS alerts
+FROM v GROUP BY device_id, event_time
+"""
+
+# The newest valid reading of every device (ties to the greatest partition and offset).
+LATEST_STATE = f"""
+WITH v AS ({_VALID}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time DESC, partition DESC, "offset" DESC) AS k FROM v)
+SELECT device_id, event_time, partition, "offset", voltage, current, temperature, state_of_charge, power_output, frequency, status, alerts
+FROM ranked WHERE k = 1
+"""
+
+# Devices whose newest valid reading is more than an hour older than the fleet's newest.
+SILENT_DEVICES = f"""
+WITH v AS ({_VALID}),
+last AS (SELECT device_id, max(event_time) AS last_seen FROM v GROUP BY device_id)
+SELECT device_id, last_seen, (epoch_us((SELECT max(last_seen) FROM last)) - epoch_us(last_seen)) / 3.6e9 AS silent_hours
+FROM last WHERE (epoch_us((SELECT max(last_seen) FROM last)) - epoch_us(last_seen)) / 3.6e9 > 1
+"""
+
+# Messages per UTC ingest day and failure reason, plus valid and all.
+DAILY_QUALITY_REPORT = f"""
+WITH v AS ({_VERDICT}),
+d AS (SELECT CAST(ingest_time AS DATE) AS day, valid, reasons FROM v)
+SELECT day, 'valid' AS reason, count(*) FILTER (WHERE valid) AS messages FROM d GROUP BY day
+UNION ALL SELECT day, 'all', count(*) FROM d GROUP BY day
+UNION ALL SELECT day, reason, count(*) FROM (SELECT day, unnest(reasons) AS reason FROM d) GROUP BY day, reason
+"""
+
+# Per ingest hour: timed readings and their event-to-ingest delay in milliseconds.
+INGEST_LAG = f"""
+WITH c AS ({_CONFORMED}),
+l AS (SELECT date_trunc('hour', ingest_time) AS bucket_start, date_diff('millisecond', event_time, ingest_time) AS lag_ms
+      FROM c WHERE parseable AND event_time IS NOT NULL)
+SELECT bucket_start, count(*) AS messages, avg(lag_ms) AS mean_lag_ms, max(lag_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE lag_ms > 60000) AS late_messages
+FROM l GROUP BY bucket_start
+"""
+
+# Per-second storage folder and file name of each message's ingest time.
+PARTITION_PATHS = """
+SELECT partition, "offset",
+       strftime("timestamp" AT TIME ZONE 'UTC', 'year=%Y/month=%m/day=%d/hour=%H/minute=%M/second=%S') AS path,
+       strftime("timestamp" AT TIME ZONE 'UTC', 'telemetry-%Y-%m-%d-%H-%M-%S.json') AS file_name
+FROM bess_messages
+"""
+
+# Zero-padded UTC date and time parts of each parsed message's event time.
+TIME_PARTS = f"""
+WITH c AS ({_CONFORMED})
+SELECT partition, "offset", event_time,
+       strftime(event_time, '%Y') AS year, strftime(event_time, '%m') AS month, strftime(event_time, '%d') AS day,
+       strftime(event_time, '%H') AS hour, strftime(event_time, '%M') AS minute, strftime(event_time, '%S') AS second
+FROM c WHERE parseable
 """
 
 # The canonical reading of every message whose value is a JSON object.

@@ -38,6 +38,15 @@ def duck(data_root):
         (topic.device_id_spellings, topic_sql.DEVICE_ID_SPELLINGS),
         (topic.validate_telemetry, topic_sql.VALIDATE_TELEMETRY),
         (topic.normalize_telemetry, topic_sql.NORMALIZE_TELEMETRY),
+        (topic.quarantine_messages, topic_sql.QUARANTINE_MESSAGES),
+        (topic.explode_alerts, topic_sql.EXPLODE_ALERTS),
+        (topic.dedupe_readings, topic_sql.DEDUPE_READINGS),
+        (topic.latest_state, topic_sql.LATEST_STATE),
+        (topic.silent_devices, topic_sql.SILENT_DEVICES),
+        (topic.daily_quality_report, topic_sql.DAILY_QUALITY_REPORT),
+        (topic.ingest_lag, topic_sql.INGEST_LAG),
+        (topic.partition_paths, topic_sql.PARTITION_PATHS),
+        (topic.time_parts, topic_sql.TIME_PARTS),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
