@@ -87,9 +87,10 @@ def history_lookup(
 
     ``start`` and ``end`` are ISO-8601 instants. The stored ``year``/``month``
     /``day`` partition columns are restricted to the days the range touches
-    before anything else, so a partitioned history folder reads only those
-    day folders (partition pruning); the exact range is then applied to the
-    cleaned event time. Device ids are compared in canonical spelling.
+    (plus the partition of rows with missing date parts) before anything
+    else, so a partitioned history folder reads only those folders
+    (partition pruning); the exact range is then applied to the cleaned event
+    time. Device ids are compared in canonical spelling.
     """
     first = datetime.fromisoformat(start.replace("Z", "+00:00")).astimezone(timezone.utc)
     last = (datetime.fromisoformat(end.replace("Z", "+00:00")) - timedelta(microseconds=1)).astimezone(timezone.utc)
@@ -98,7 +99,9 @@ def history_lookup(
     while day <= last.date():
         day_texts.append((f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}"))
         day += timedelta(days=1)
-    day_filter = F.lit(False)
+    # Rows whose stored date parts are missing sit in the null partition and
+    # may still fall in the range, so that partition is read too.
+    day_filter = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull()
     for y, mo, d in day_texts:
         day_filter = day_filter | ((F.col("year") == y) & (F.col("month") == mo) & (F.col("day") == d))
     wanted = [canonical_device_id(F.lit(x)) for x in devices]

@@ -14,6 +14,14 @@ GROUP BY name
 """
 
 
+# SQL for the exported RED violation counts, all text, over a view named ``inspection_rows``.
+RED_VIOLATIONS_EXPORTED = """
+SELECT name, CAST(count(*) AS VARCHAR) AS total_red_violations
+FROM inspection_rows
+WHERE violation_type = 'RED'
+GROUP BY name
+"""
+
 # SQL for the rows per (name, violation type), per name and overall, over a view named ``inspection_rows``.
 VIOLATION_ROLLUP = """
 SELECT CASE grouping(name, violation_type) WHEN 0 THEN 'name_type' WHEN 1 THEN 'name' ELSE 'all' END AS level,

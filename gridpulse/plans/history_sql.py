@@ -127,3 +127,16 @@ SELECT device_id, prev_time AS gap_start, event_time AS gap_end,
        (epoch_us(event_time) - epoch_us(prev_time)) / 3.6e9 AS gap_hours
 FROM ordered WHERE epoch_us(event_time) - epoch_us(prev_time) > CAST(21600000000 AS BIGINT)
 """
+
+# Stored rows per day partition (null date parts form one partition).
+CATALOG_PARTITIONS = """
+SELECT year, month, day, count(*) AS rows FROM bess_history GROUP BY year, month, day
+"""
+
+# Voltage, temperature and status of bess7 and bess12 from 2024-02-10 to 2024-02-12 (half-open).
+HISTORY_LOOKUP = f"""
+WITH clean AS ({CLEAN_HISTORY})
+SELECT device_id, event_time, voltage, temperature, status FROM clean
+WHERE device_id IN ('bess7', 'bess12')
+  AND event_time >= TIMESTAMP '2024-02-10 00:00:00' AND event_time < TIMESTAMP '2024-02-12 00:00:00'
+"""

@@ -207,3 +207,47 @@ SELECT partition, "offset", ingest_time, device_id, event_time, voltage, current
        state_of_charge, power_output, frequency, status, alerts
 FROM c WHERE parseable
 """
+
+# Every message once, key and value as text (raw archive, per-row log).
+RAW_ARCHIVE = """
+SELECT decode("key") AS "key", decode(value) AS value FROM bess_messages
+"""
+
+# Every message with its position and ingest time, key and value as text.
+TOPIC_BACKFILL = """
+SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS ingest_time, decode("key") AS "key", decode(value) AS value
+FROM bess_messages
+"""
+
+# The messages handed to the per-row logger.
+FOREACH_ROW_LOG = """
+SELECT partition, "offset", decode("key") AS "key", decode(value) AS value FROM bess_messages
+"""
+
+# Valid readings in canonical form (serving side of the tiered sinks).
+TIERED_SINKS = _VALID
+
+# Valid readings with their UTC event date (ingested history).
+INGEST_TELEMETRY_HISTORY = f"""
+SELECT *, CAST(event_time AS DATE) AS event_date FROM ({_VALID})
+"""
+
+# Valid readings with alerts joined by commas (serving database table).
+JDBC_SERVING = f"""
+SELECT partition, "offset", ingest_time, device_id, event_time, voltage, current, temperature,
+       state_of_charge, power_output, frequency, status, array_to_string(alerts, ',') AS alerts
+FROM ({_VALID})
+"""
+
+# Valid readings re-parsed from the raw archive (no envelope columns).
+ARCHIVE_REPARSE = f"""
+SELECT device_id, event_time, voltage, current, temperature, state_of_charge, power_output, frequency, status, alerts
+FROM ({_VALID})
+"""
+
+# Event time of each parsed message as ISO-8601 UTC text with milliseconds.
+ISO_TIMESTAMP = f"""
+WITH c AS ({_CONFORMED})
+SELECT partition, "offset", event_time, strftime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') AS iso
+FROM c WHERE parseable
+"""

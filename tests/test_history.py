@@ -69,12 +69,13 @@ def test_history_lookup_prunes_to_range(spark, scratch):
         stored("bess12", "2024-02-12T00:00:00.000Z"),
         stored("bess13", "2024-02-10T05:00:00.000Z"),
         stored("bess7", "2024-02-09T23:59:59.999Z"),
+        stored("bess7", "2024-02-11T08:00:00.000Z")[:10] + (None, "02", "11"),
     ]
     history_rows(spark, rows).write.partitionBy("year", "month", "day").parquet(f"{scratch}/h")
     landed = spark.read.schema(HISTORY_STORED).parquet(f"{scratch}/h")
     df = history_lookup(landed, ["bess7", "bess12"], "2024-02-10T00:00:00Z", "2024-02-12T00:00:00Z", ["voltage", "temperature", "status"])
     got = sorted((r.device_id, str(r.event_time)) for r in df.collect())
-    assert got == [("bess12", "2024-02-10 00:00:00"), ("bess12", "2024-02-11 23:59:59.999000")]
+    assert got == [("bess12", "2024-02-10 00:00:00"), ("bess12", "2024-02-11 23:59:59.999000"), ("bess7", "2024-02-11 08:00:00")]
     assert df.columns == ["device_id", "event_time", "voltage", "temperature", "status"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]

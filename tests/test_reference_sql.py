@@ -5,14 +5,14 @@ import math
 import duckdb
 import pytest
 
-from gridpulse.operators.inspection import RED_VIOLATIONS_PER_NAME, VIOLATION_ROLLUP
-from gridpulse.plans import history, history_sql, inspection, topic, topic_sql
+from gridpulse.operators.inspection import RED_VIOLATIONS_EXPORTED, RED_VIOLATIONS_PER_NAME, VIOLATION_ROLLUP
+from gridpulse.plans import history, history_sql, inspection, streams, topic, topic_sql
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(data_root, request):
     con = duckdb.connect()
-    folder = f"{data_root}/sf0.01"
+    folder = f"{data_root}/{request.param}"
     for name in ("inspection_rows", "bess_messages", "bess_history"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     con.execute("CREATE VIEW inspections AS SELECT * FROM inspection_rows")
@@ -47,6 +47,17 @@ def duck(data_root):
         (topic.ingest_lag, topic_sql.INGEST_LAG),
         (topic.partition_paths, topic_sql.PARTITION_PATHS),
         (topic.time_parts, topic_sql.TIME_PARTS),
+        (streams.raw_archive_stream, topic_sql.RAW_ARCHIVE),
+        (topic.topic_backfill, topic_sql.TOPIC_BACKFILL),
+        (streams.foreach_row_log, topic_sql.FOREACH_ROW_LOG),
+        (streams.tiered_sinks, topic_sql.TIERED_SINKS),
+        (streams.ingest_telemetry_history, topic_sql.INGEST_TELEMETRY_HISTORY),
+        (streams.jdbc_serving, topic_sql.JDBC_SERVING),
+        (topic.archive_reparse, topic_sql.ARCHIVE_REPARSE),
+        (topic.iso_timestamp, topic_sql.ISO_TIMESTAMP),
+        (history.catalog_history_table, history_sql.CATALOG_PARTITIONS),
+        (history.history_lookup, history_sql.HISTORY_LOOKUP),
+        (inspection.result_export, RED_VIOLATIONS_EXPORTED),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
