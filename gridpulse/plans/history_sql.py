@@ -140,3 +140,47 @@ SELECT device_id, event_time, voltage, temperature, status FROM clean
 WHERE device_id IN ('bess7', 'bess12')
   AND event_time >= TIMESTAMP '2024-02-10 00:00:00' AND event_time < TIMESTAMP '2024-02-12 00:00:00'
 """
+
+
+def _unified() -> str:
+    from gridpulse.plans.topic_sql import _VALID, _VALID_DUMPS
+
+    cols = "device_id, event_time, voltage, current, temperature, state_of_charge, power_output, frequency, status, alerts"
+    return f"""
+SELECT 'topic' AS source, {cols} FROM ({_VALID})
+UNION ALL SELECT 'dump', {cols} FROM ({_VALID_DUMPS})
+UNION ALL SELECT 'history', {cols} FROM ({CLEAN_HISTORY})
+"""
+
+
+# Valid timed readings of the topic, the dump files and clean history, tagged by source.
+UNIFIED_READINGS = _unified()
+
+# Every device seen anywhere: first and last time, readings per source, the sources.
+DEVICE_INVENTORY = f"""
+WITH u AS ({UNIFIED_READINGS})
+SELECT device_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(*) FILTER (WHERE source = 'topic') AS topic_readings,
+       count(*) FILTER (WHERE source = 'dump') AS dump_readings,
+       count(*) FILTER (WHERE source = 'history') AS history_readings,
+       list_sort(list_distinct(list(source))) AS sources
+FROM u GROUP BY device_id
+"""
+
+
+def _backfill() -> str:
+    from gridpulse.plans.topic_sql import _VALID_DUMPS
+
+    return f"""
+WITH d AS ({_VALID_DUMPS}), h AS ({CLEAN_HISTORY}),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, event_time ORDER BY path, pos) AS k FROM d
+)
+SELECT device_id, event_time, path, pos, voltage, current, temperature, state_of_charge, power_output, frequency, status, alerts
+FROM firsts WHERE k = 1
+  AND NOT EXISTS (SELECT 1 FROM h WHERE h.device_id = firsts.device_id AND h.event_time = firsts.event_time)
+"""
+
+
+# Dump readings whose device and time the clean history lacks, the first file position of each.
+DUMP_BACKFILL = _backfill()

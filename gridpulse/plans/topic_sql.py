@@ -28,40 +28,45 @@ FROM parsed WHERE json_type(j, '$.device_id') = 'VARCHAR'
 GROUP BY 1
 """
 
-# Every message with its canonical reading fields and JSON field types (helper for the statements below).
-_CONFORMED = r"""
-WITH msgs AS (
-  SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS ingest_time, decode(value) AS text FROM bess_messages
-),
-objects AS (
-  SELECT *, CASE WHEN text IS NOT NULL AND json_valid(text) AND json_type(CAST(text AS JSON)) = 'OBJECT'
-                 THEN CAST(text AS JSON) END AS j
-  FROM msgs
-),
+def conform_sql(source: str, keep: str, with_time: bool = True) -> str:
+    """Canonical reading of each row of ``source``, whose column ``j`` is a JSON object or NULL.
+
+    ``keep`` lists the source columns to carry (comma-separated). Adds
+    ``parseable`` and the canonical reading columns, plus ``p_<measure>``
+    flags telling whether each measure field is present and not JSON null.
+    """
+    time_expr = (
+        "CASE WHEN t_time = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.timestamp'), "
+        r"'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})') "
+        "THEN try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+        if with_time
+        else "CAST(NULL AS TIMESTAMP)"
+    )
+    measures = ",\n    ".join(_measure_sql(n, k) for n, k, _, _ in _MEASURES)
+    present = ",\n    ".join(f"({k} IS NOT NULL AND {k} <> 'NULL') AS p_{n}" for n, k, _, _ in _MEASURES)
+    return rf"""
+WITH src AS ({source}),
 typed AS (
   SELECT *,
     json_type(j, '$.device_id') AS t_device, json_type(j, '$.timestamp') AS t_time, json_type(j, '$.status') AS t_status,
     json_type(j, '$.alerts') AS t_alerts, json_type(j, '$.alert') AS t_alert,
     json_type(j, '$.voltage') AS t_voltage, json_type(j, '$.current') AS t_current, json_type(j, '$.temperature') AS t_temperature,
     json_type(j, '$.state_of_charge') AS t_soc, json_type(j, '$.power_output') AS t_power, json_type(j, '$.frequency') AS t_frequency
-  FROM objects
-),
-canonical AS (
-  SELECT partition, "offset", ingest_time, j IS NOT NULL AS parseable,
+  FROM src
+)
+SELECT {keep}, j IS NOT NULL AS parseable,
     nullif(regexp_replace(lower(regexp_replace(CASE WHEN t_device = 'VARCHAR' THEN json_extract_string(j, '$.device_id') END, '^\s+|\s+$', '', 'g')), '^bess-', 'bess'), '') AS device_id,
-    CASE WHEN t_time = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
-         THEN try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time,
+    {time_expr} AS event_time,
     {measures},
     CASE WHEN t_status = 'VARCHAR' THEN json_extract_string(j, '$.status') END AS status,
     CASE WHEN t_alerts = 'ARRAY' THEN list_transform(list_filter(CAST(json_extract(j, '$.alerts[*]') AS JSON[]), lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$'))
          WHEN t_alert = 'VARCHAR' THEN [json_extract_string(j, '$.alert')]
          ELSE CAST([] AS VARCHAR[]) END AS alerts,
     {present}
-  FROM typed
-)
-SELECT * FROM canonical
+FROM typed
 """
 
+
 _MEASURES = [
     ("voltage", "t_voltage", 360, 400),
     ("current", "t_current", 10, 20),
@@ -81,28 +86,34 @@ def _measure_sql(name: str, kind: str) -> str:
     )
 
 
-_CONFORMED = _CONFORMED.replace(
-    "{measures}", ",\n    ".join(_measure_sql(n, k) for n, k, _, _ in _MEASURES)
-).replace(
-    "{present}", ",\n    ".join(f"({k} IS NOT NULL AND {k} <> 'NULL') AS p_{n}" for n, k, _, _ in _MEASURES)
-)
+_MESSAGES = """
+SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS ingest_time,
+       CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(CAST(decode(value) AS JSON)) = 'OBJECT'
+            THEN CAST(decode(value) AS JSON) END AS j
+FROM bess_messages
+"""
+
+# Every message with its canonical reading (helper for the statements below).
+_CONFORMED = conform_sql(_MESSAGES, 'partition, "offset", ingest_time')
 
 _BAD = " OR ".join(f"(p_{n} AND ({n} IS NULL OR isnan({n}) OR isinf({n})))" for n, _, _, _ in _MEASURES)
 _OUT = " OR ".join(f"({n} IS NOT NULL AND NOT isnan({n}) AND NOT isinf({n}) AND ({n} < {lo} OR {n} > {hi}))" for n, _, lo, hi in _MEASURES)
 
-# Every message with its canonical reading, sorted failure reasons and validity (helper).
-_VERDICT = f"""
-WITH c AS ({_CONFORMED}),
-r AS (
-  SELECT c.*,
-    CASE WHEN NOT parseable THEN ['corrupt'] ELSE list_filter([
+# Sorted failure names of a conformed reading, other than ``corrupt`` (helper).
+_REASONS = f"""list_filter([
       CASE WHEN {_BAD} THEN 'bad_measure' END,
       CASE WHEN device_id IS NULL THEN 'no_device' END,
       CASE WHEN event_time IS NULL THEN 'no_time' END,
       CASE WHEN {_OUT} THEN 'out_of_range' END,
       CASE WHEN len(list_filter(alerts, lambda a: a NOT IN ('temperature_high', 'low_voltage', 'over_current', 'battery_depleted'))) > 0 THEN 'unknown_alert' END,
       CASE WHEN status IS NULL OR status NOT IN ('operational', 'maintenance', 'fault') THEN 'unknown_status' END
-    ], lambda x: x IS NOT NULL) END AS reasons
+    ], lambda x: x IS NOT NULL)"""
+
+# Every message with its canonical reading, sorted failure reasons and validity (helper).
+_VERDICT = f"""
+WITH c AS ({_CONFORMED}),
+r AS (
+  SELECT c.*, CASE WHEN NOT parseable THEN ['corrupt'] ELSE {_REASONS} END AS reasons
   FROM c
 )
 SELECT *, len(reasons) = 0 AS valid FROM r
@@ -251,3 +262,33 @@ WITH c AS ({_CONFORMED})
 SELECT partition, "offset", event_time, strftime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') AS iso
 FROM c WHERE parseable
 """
+
+_DUMP_ELEMENTS = """
+SELECT path, CAST(pos - 1 AS INTEGER) AS pos,
+       CASE WHEN json_type(element) = 'OBJECT' THEN element END AS j
+FROM (
+  SELECT path, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS element,
+         generate_subscripts(CAST(json_extract(body, '$[*]') AS JSON[]), 1) AS pos
+  FROM history_dumps
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+)
+"""
+
+_DUMPS = conform_sql(_DUMP_ELEMENTS, "path, pos")
+
+# Canonical readings of history dump files, one per array element.
+NORMALIZE_HISTORY_DUMPS = f"""
+SELECT path, pos, device_id, event_time, voltage, current, temperature, state_of_charge, power_output, frequency, status, alerts
+FROM ({_DUMPS})
+"""
+
+_VALID_DUMPS = f"""
+SELECT * FROM (SELECT d.*, {_REASONS} AS reasons FROM ({_DUMPS}) AS d) WHERE len(reasons) = 0
+"""
+
+# Canonical readings of all-string JSON-lines export files (no event time).
+NORMALIZE_BULK_LINES = f"""
+SELECT path, line_no, device_id, event_time, voltage, current, temperature, state_of_charge, power_output, frequency, status, alerts
+FROM ({conform_sql("SELECT path, line_no, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN CAST(line AS JSON) END AS j FROM bulk_lines", "path, line_no", with_time=False)})
+WHERE parseable
+"""

@@ -6,14 +6,14 @@ import duckdb
 import pytest
 
 from gridpulse.operators.inspection import RED_VIOLATIONS_EXPORTED, RED_VIOLATIONS_PER_NAME, VIOLATION_ROLLUP
-from gridpulse.plans import history, history_sql, inspection, streams, topic, topic_sql
+from gridpulse.plans import history, history_sql, inspection, sources, streams, topic, topic_sql
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def duck(data_root, request):
     con = duckdb.connect()
     folder = f"{data_root}/{request.param}"
-    for name in ("inspection_rows", "bess_messages", "bess_history"):
+    for name in ("inspection_rows", "bess_messages", "bess_history", "history_dumps", "bulk_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     con.execute("CREATE VIEW inspections AS SELECT * FROM inspection_rows")
     return con, folder
@@ -58,6 +58,11 @@ def duck(data_root, request):
         (history.catalog_history_table, history_sql.CATALOG_PARTITIONS),
         (history.history_lookup, history_sql.HISTORY_LOOKUP),
         (inspection.result_export, RED_VIOLATIONS_EXPORTED),
+        (sources.normalize_history_dumps, topic_sql.NORMALIZE_HISTORY_DUMPS),
+        (sources.normalize_bulk_lines, topic_sql.NORMALIZE_BULK_LINES),
+        (sources.unified_readings, history_sql.UNIFIED_READINGS),
+        (sources.device_inventory, history_sql.DEVICE_INVENTORY),
+        (sources.dump_backfill, history_sql.DUMP_BACKFILL),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
