@@ -292,3 +292,30 @@ SELECT path, line_no, device_id, event_time, voltage, current, temperature, stat
 FROM ({conform_sql("SELECT path, line_no, CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN CAST(line AS JSON) END AS j FROM bulk_lines", "path, line_no", with_time=False)})
 WHERE parseable
 """
+
+# One row per valid message and threshold rule it breaches, with the tested value.
+STREAM_THRESHOLD_ALERTS = f"""
+WITH v AS ({_VALID})
+SELECT partition, "offset", 'temperature_high' AS rule, device_id, event_time, temperature AS value FROM v WHERE temperature > 35
+UNION ALL SELECT partition, "offset", 'low_voltage', device_id, event_time, voltage FROM v WHERE voltage < 365
+UNION ALL SELECT partition, "offset", 'over_current', device_id, event_time, current FROM v WHERE current > 19
+UNION ALL SELECT partition, "offset", 'battery_depleted', device_id, event_time, state_of_charge FROM v WHERE state_of_charge < 15
+"""
+
+# Activity sessions of each device's valid readings, split by silences over 30 minutes.
+REPORTING_SESSIONS = f"""
+WITH v AS ({_VALID}),
+ordered AS (
+  SELECT device_id, event_time,
+         CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > CAST(1800000000 AS BIGINT)
+              THEN 1 ELSE 0 END AS starts
+  FROM v WINDOW w AS (PARTITION BY device_id ORDER BY event_time)
+),
+numbered AS (
+  SELECT device_id, event_time, sum(starts) OVER (PARTITION BY device_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered
+)
+SELECT device_id, min(event_time) AS first_reading, max(event_time) AS last_reading, count(*) AS readings
+FROM numbered GROUP BY device_id, session
+"""

@@ -63,6 +63,9 @@ def duck(data_root, request):
         (sources.unified_readings, history_sql.UNIFIED_READINGS),
         (sources.device_inventory, history_sql.DEVICE_INVENTORY),
         (sources.dump_backfill, history_sql.DUMP_BACKFILL),
+        (streams.stream_threshold_alerts, topic_sql.STREAM_THRESHOLD_ALERTS),
+        (streams.live_device_updates, topic_sql.LATEST_STATE),
+        (topic.reporting_sessions, topic_sql.REPORTING_SESSIONS),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
