@@ -184,3 +184,18 @@ FROM firsts WHERE k = 1
 
 # Dump readings whose device and time the clean history lacks, the first file position of each.
 DUMP_BACKFILL = _backfill()
+
+
+def _text(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN 'NaN' ELSE coalesce(CAST({col} AS VARCHAR), '') END AS {col}"
+
+
+# Every stored history cell as text, null becoming the empty string.
+STRINGIFY_RESULT = f"""
+SELECT coalesce(device_id, '') AS device_id, coalesce(timestamp, '') AS timestamp,
+       {_text("voltage")}, {_text("current")}, {_text("temperature")},
+       {_text("state_of_charge")}, {_text("power_output")}, {_text("frequency")},
+       coalesce(status, '') AS status, coalesce(alerts, '') AS alerts,
+       coalesce(year, '') AS year, coalesce(month, '') AS month, coalesce(day, '') AS day
+FROM bess_history
+"""

@@ -319,3 +319,15 @@ numbered AS (
 SELECT device_id, min(event_time) AS first_reading, max(event_time) AS last_reading, count(*) AS readings
 FROM numbered GROUP BY device_id, session
 """
+
+
+def _short(col: str) -> str:
+    return f"regexp_replace(CAST({col} AS VARCHAR), '\\.0$', '') AS {col}"
+
+
+# Valid readings in the all-string export shape: measures as shortest text, one alert.
+STRINGIFY_MEASURES = f"""
+SELECT partition, "offset", device_id, {_short("voltage")}, {_short("current")}, {_short("temperature")},
+       {_short("state_of_charge")}, {_short("power_output")}, {_short("frequency")}, status, alerts[1] AS alert
+FROM ({_VALID})
+"""

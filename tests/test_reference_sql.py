@@ -66,6 +66,8 @@ def duck(data_root, request):
         (streams.stream_threshold_alerts, topic_sql.STREAM_THRESHOLD_ALERTS),
         (streams.live_device_updates, topic_sql.LATEST_STATE),
         (topic.reporting_sessions, topic_sql.REPORTING_SESSIONS),
+        (history.stringify_result, history_sql.STRINGIFY_RESULT),
+        (topic.stringify_measures, topic_sql.STRINGIFY_MEASURES),
     ],
 )
 def test_job_matches_sql(spark, duck, job, sql):
