@@ -199,3 +199,77 @@ SELECT coalesce(device_id, '') AS device_id, coalesce(timestamp, '') AS timestam
        coalesce(year, '') AS year, coalesce(month, '') AS month, coalesce(day, '') AS day
 FROM bess_history
 """
+
+# The statements below hold means, whose last digits depend on summation
+# order; compare them with a tolerance.
+
+_MEASURE_AGGS = ", ".join(
+    f"min({m}) AS min_{m}, max({m}) AS max_{m}, avg({m}) AS avg_{m}"
+    for m in ("voltage", "current", "temperature", "state_of_charge", "power_output", "frequency")
+)
+
+# Count, min, max and mean of every measure per device, plus a fleet row with a null device.
+DEVICE_METRIC_ROLLUP = f"""
+WITH clean AS ({CLEAN_HISTORY})
+SELECT device_id, count(*) AS readings, {_MEASURE_AGGS} FROM clean GROUP BY ROLLUP (device_id)
+"""
+
+# Readings, share, mean temperature and power output per status.
+STATUS_METRIC_ROLLUP = f"""
+WITH clean AS ({CLEAN_HISTORY})
+SELECT status, count(*) AS readings, count(*) / (SELECT count(*) FROM clean) AS share,
+       avg(temperature) AS avg_temperature, avg(power_output) AS avg_power_output
+FROM clean GROUP BY status
+"""
+
+# Per device and UTC hour: count, mean and peak temperature, mean power, lowest charge.
+HOURLY_DEVICE_METRICS = f"""
+WITH clean AS ({CLEAN_HISTORY})
+SELECT device_id, date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS readings, avg(temperature) AS avg_temperature, max(temperature) AS max_temperature,
+       avg(power_output) AS avg_power_output, min(state_of_charge) AS min_state_of_charge
+FROM clean GROUP BY 1, 2, 3
+"""
+
+# Per device: count and mean temperature over 15-minute windows starting every 5 minutes.
+SLIDING_WINDOW_METRICS = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+w AS (
+  SELECT device_id, temperature,
+         time_bucket(INTERVAL 5 MINUTE, event_time) - k * INTERVAL 5 MINUTE AS window_start
+  FROM clean, (VALUES (0), (1), (2)) AS o(k)
+)
+SELECT device_id, window_start, window_start + INTERVAL 15 MINUTE AS window_end, count(*) AS readings, avg(temperature) AS avg_temperature
+FROM w GROUP BY 1, 2, 3
+"""
+
+# Per UTC hour: reporting devices, readings, and the sum of per-device mean power in kW.
+FLEET_POWER_TIMELINE = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+per_device AS (
+  SELECT date_trunc('hour', event_time) AS hour_start, device_id, count(*) AS n, avg(power_output) AS p FROM clean GROUP BY 1, 2
+)
+SELECT hour_start, count(*) AS devices, sum(n) AS readings, sum(p) / 1000 AS fleet_power_kw FROM per_device GROUP BY 1
+"""
+
+# Daily mean temperature per device, change from the previous day with data, trailing seven-day mean.
+HISTORICAL_TREND = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+daily AS (
+  SELECT device_id, CAST(event_time AS DATE) AS day, count(*) AS readings, sum(temperature) AS s FROM clean GROUP BY 1, 2
+)
+SELECT device_id, day, readings, s / readings AS daily_mean,
+       s / readings - lag(s / readings) OVER (PARTITION BY device_id ORDER BY day) AS change,
+       sum(s) OVER w7 / sum(readings) OVER w7 AS mean_7d
+FROM daily
+WINDOW w7 AS (PARTITION BY device_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+# Readings more than three population standard deviations from their device's mean temperature.
+MEASURE_OUTLIERS = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+stats AS (SELECT device_id, avg(temperature) AS m, stddev_pop(temperature) AS sd FROM clean GROUP BY device_id)
+SELECT c.device_id, c.event_time, c.temperature, s.m AS device_mean, (c.temperature - s.m) / s.sd AS z
+FROM clean c JOIN stats s USING (device_id)
+WHERE s.sd > 0 AND abs(c.temperature - s.m) > 3 * s.sd
+"""
