@@ -331,3 +331,30 @@ SELECT partition, "offset", device_id, {_short("voltage")}, {_short("current")},
        {_short("state_of_charge")}, {_short("power_output")}, {_short("frequency")}, status, alerts[1] AS alert
 FROM ({_VALID})
 """
+
+
+def _round(col: str, digits: int) -> str:
+    return (
+        f"CASE WHEN isnan({col}) THEN {col} "
+        f"ELSE CAST(round(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 12)), {digits}) AS DOUBLE) END AS {col}"
+    )
+
+
+# Measures of every parsed message rounded on their decimal text, halves away from zero.
+ROUND_MEASURES = f"""
+WITH c AS ({_CONFORMED})
+SELECT partition, "offset", {_round("voltage", 2)}, {_round("current", 2)}, {_round("temperature", 1)},
+       {_round("state_of_charge", 1)}, {_round("power_output", 2)}, {_round("frequency", 1)}
+FROM c WHERE parseable
+"""
+
+# Each valid reading as a JSON object in the live message shape.
+ENCODE_JSON = f"""
+WITH v AS ({_VALID})
+SELECT partition, "offset",
+       CAST(json_object('device_id', device_id, 'timestamp', strftime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ'),
+                        'voltage', voltage, 'current', current, 'temperature', temperature,
+                        'state_of_charge', state_of_charge, 'power_output', power_output, 'frequency', frequency,
+                        'status', status, 'alerts', alerts) AS VARCHAR) AS json
+FROM v
+"""
