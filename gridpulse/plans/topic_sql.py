@@ -358,3 +358,10 @@ SELECT partition, "offset",
                         'status', status, 'alerts', alerts) AS VARCHAR) AS json
 FROM v
 """
+
+# Messages to publish: key the canonical device id, value the reading's JSON.
+REPUBLISH_TOPIC = f"""
+WITH e AS ({ENCODE_JSON}), v AS ({_VALID})
+SELECT v.device_id AS "key", e.json AS value
+FROM e JOIN v ON e.partition = v.partition AND e."offset" = v."offset"
+"""

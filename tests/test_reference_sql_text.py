@@ -36,3 +36,13 @@ def test_encode_json_same_objects(spark, duck):
     for k, obj in got.items():
         want = {key: value for key, value in expected[k].items() if value is not None}
         assert obj == want, (obj, want)
+
+
+def test_republish_topic_same_messages(spark, duck):
+    from collections import Counter
+
+    con, folder = duck
+    canon = lambda k, j: (k, tuple(sorted((a, tuple(b) if isinstance(b, list) else b) for a, b in json.loads(j).items() if b is not None)))
+    expected = Counter(canon(k, v) for k, v in con.execute(topic_sql.REPUBLISH_TOPIC).fetchall())
+    got = Counter(canon(r.key, r.value) for r in topic.republish_topic(spark, folder).collect())
+    assert got == expected
