@@ -273,3 +273,18 @@ SELECT c.device_id, c.event_time, c.temperature, s.m AS device_mean, (c.temperat
 FROM clean c JOIN stats s USING (device_id)
 WHERE s.sd > 0 AND abs(c.temperature - s.m) > 3 * s.sd
 """
+
+# Apparent power, frequency deviation and trapezoid energy since the previous reading
+# (gaps over one day give null). Readings sharing a device and time have no set order.
+DERIVED_METRICS = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+ordered AS (
+  SELECT *, lag(event_time) OVER w AS prev_time, lag(power_output) OVER w AS prev_power
+  FROM clean WINDOW w AS (PARTITION BY device_id ORDER BY event_time)
+)
+SELECT device_id, event_time, voltage * current AS apparent_power, frequency - 60 AS freq_deviation,
+       CASE WHEN prev_time IS NOT NULL AND epoch_us(event_time) - epoch_us(prev_time) <= CAST(86400000000 AS BIGINT)
+            THEN (prev_power + power_output) / 2 * ((epoch_us(event_time) - epoch_us(prev_time)) / 1e6) / 3600 END AS energy_wh,
+       prev_time
+FROM ordered
+"""

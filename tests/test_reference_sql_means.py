@@ -44,3 +44,16 @@ def test_job_matches_sql_within_tolerance(spark, duck, job, sql, key):
     assert set(got) == set(expected)
     for k, row in got.items():
         assert all(close(a, b) for a, b in zip(row, expected[k])), (row, expected[k])
+
+
+def test_derived_metrics_on_untied_readings(spark, duck):
+    from collections import Counter
+
+    con, folder = duck
+    rows = con.execute(history_sql.DERIVED_METRICS).fetchall()
+    times = Counter((r[0], r[1]) for r in rows)
+    expected = {(r[0], r[1]): r[:5] for r in rows if times[(r[0], r[1])] == 1 and (r[5] is None or times[(r[0], r[5])] == 1)}
+    got = {(r.device_id, r.event_time): tuple(r) for r in history.derived_metrics(spark, folder).collect()}
+    assert expected and set(expected) <= set(got)
+    for k, want in expected.items():
+        assert all(close(a, b) for a, b in zip(got[k], want)), (got[k], want)
