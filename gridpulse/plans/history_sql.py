@@ -288,3 +288,14 @@ SELECT device_id, event_time, voltage * current AS apparent_power, frequency - 6
        prev_time
 FROM ordered
 """
+
+# Every change of a device's status between consecutive readings (tied times have no set order).
+STATUS_TRANSITIONS = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+ordered AS (
+  SELECT device_id, event_time, status, lag(event_time) OVER w AS previous_time, lag(status) OVER w AS from_status
+  FROM clean WINDOW w AS (PARTITION BY device_id ORDER BY event_time)
+)
+SELECT device_id, event_time, previous_time, from_status, status AS to_status
+FROM ordered WHERE from_status IS NOT NULL AND from_status <> status
+"""

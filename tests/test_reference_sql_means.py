@@ -57,3 +57,14 @@ def test_derived_metrics_on_untied_readings(spark, duck):
     assert expected and set(expected) <= set(got)
     for k, want in expected.items():
         assert all(close(a, b) for a, b in zip(got[k], want)), (got[k], want)
+
+
+def test_status_transitions_on_untied_readings(spark, duck):
+    from collections import Counter
+
+    con, folder = duck
+    times = Counter(map(tuple, con.execute(f"SELECT device_id, event_time FROM ({history_sql.CLEAN_HISTORY})").fetchall()))
+    untied = lambda r: times[(r[0], r[1])] == 1 and times[(r[0], r[2])] == 1
+    expected = sorted(tuple(r) for r in con.execute(history_sql.STATUS_TRANSITIONS).fetchall() if untied(r))
+    got = sorted(tuple(r) for r in history.status_transitions(spark, folder).collect() if untied(tuple(r)))
+    assert expected and got == expected
