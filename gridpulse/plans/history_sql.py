@@ -299,3 +299,19 @@ ordered AS (
 SELECT device_id, event_time, previous_time, from_status, status AS to_status
 FROM ordered WHERE from_status IS NOT NULL AND from_status <> status
 """
+
+# Maximal runs of consecutive fault readings per device (tied times have no set order).
+FAULT_EPISODES = f"""
+WITH clean AS ({CLEAN_HISTORY}),
+ordered AS (
+  SELECT device_id, event_time, status = 'fault' AS f, lag(status = 'fault') OVER w AS pf
+  FROM clean WINDOW w AS (PARTITION BY device_id ORDER BY event_time)
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN f AND (pf IS NULL OR NOT pf) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS run
+  FROM ordered
+)
+SELECT device_id, min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS readings
+FROM numbered WHERE f GROUP BY device_id, run
+"""

@@ -68,3 +68,26 @@ def test_status_transitions_on_untied_readings(spark, duck):
     expected = sorted(tuple(r) for r in con.execute(history_sql.STATUS_TRANSITIONS).fetchall() if untied(r))
     got = sorted(tuple(r) for r in history.status_transitions(spark, folder).collect() if untied(tuple(r)))
     assert expected and got == expected
+
+
+def test_fault_episodes_away_from_ties(spark, duck):
+    import bisect
+    from collections import Counter, defaultdict
+
+    con, folder = duck
+    pairs = con.execute(f"SELECT device_id, event_time FROM ({history_sql.CLEAN_HISTORY})").fetchall()
+    counts = Counter(map(tuple, pairs))
+    times = defaultdict(set)
+    for d, t in pairs:
+        times[d].add(t)
+    ordered = {d: sorted(ts) for d, ts in times.items()}
+
+    def settled(d, start, end):
+        ts = ordered[d]
+        lo = max(bisect.bisect_left(ts, start) - 1, 0)
+        hi = min(bisect.bisect_right(ts, end), len(ts) - 1)
+        return all(counts[(d, t)] == 1 for t in ts[lo:hi + 1])
+
+    expected = sorted(tuple(r) for r in con.execute(history_sql.FAULT_EPISODES).fetchall() if settled(*r[:3]))
+    got = sorted(tuple(r) for r in history.fault_episodes(spark, folder).collect() if settled(*tuple(r)[:3]))
+    assert expected and got == expected
