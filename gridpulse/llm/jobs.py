@@ -3,11 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridpulse.llm.credentials import KINDS, find_credentials, fit_randomness, labelled_strings, span_list
 from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.storage import documents
+from gridpulse.llm.toxicity import fit_toxicity, held_out, score_toxicity, training_sample
+from gridpulse.session import read_table
+
+TOXIC = 0.7  # score from which a document counts as toxic
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and the one document kept of each."""
     return near_duplicate_groups(documents(spark, folder))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, by a model that never saw the held-out third."""
+    docs = documents(spark, folder)
+    labels = read_table(spark, folder, "labels").filter(~held_out())
+    scored = score_toxicity(docs, fit_toxicity(training_sample(docs, labels)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: how many of each known format, and where all of them stand."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = find_credentials(docs, fit_randomness(labelled_strings(docs)))
+    known = F.filter("credentials", lambda s: s["rank"] < KINDS.index("random"))
+    count = lambda kind: F.size(F.filter("credentials", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("credentials")).alias("spans"))

@@ -45,6 +45,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32  # A-Z only
 IS_WHITE = np.zeros(256, bool)
 IS_WHITE[list(WHITE)] = True
+IS_APART = IS_WHITE.copy()  # white space and ASCII punctuation: what separates bare words
+IS_APART[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 
 
 class Texts:
@@ -64,9 +66,9 @@ class Texts:
         np.cumsum(BYTE_CODES[data] * _powers(size)[0][: len(data)], dtype=U64, out=out[1:])
         return out
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, apart: np.ndarray = IS_WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every word, and the position of each text's first word (one more for the end)."""
-        ink = ~IS_WHITE[self.data]
+        ink = ~apart[self.data]
         edge = np.zeros(len(ink) + 1, bool)
         edge[self.starts] = True
         before = np.concatenate(([False], ink[:-1])) if len(ink) else ink
