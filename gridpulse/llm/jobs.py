@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.credentials import KINDS, find_credentials, fit_randomness, labelled_strings, span_list
+from gridpulse.llm.mixing import line_of, mix_sources, source_targets, word_count
 from gridpulse.llm.near_duplicates import near_duplicate_groups
-from gridpulse.llm.storage import documents
-from gridpulse.llm.toxicity import fit_toxicity, held_out, score_toxicity, training_sample
+from gridpulse.llm.packing import pack_documents
+from gridpulse.llm.quality import judge_quality, language_references
+from gridpulse.llm.storage import documents, stored
+from gridpulse.llm.toxicity import fit_toxicity, held_out, toxicity_score, training_sample
 from gridpulse.session import read_table
 
+MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (3, 1, 2), 1.5, 2  # of sources by name; all words taken; most reads of a source
 TOXIC = 0.7  # score from which a document counts as toxic
 
 
@@ -22,9 +28,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, by a model that never saw the held-out third."""
     docs = documents(spark, folder)
-    labels = read_table(spark, folder, "labels").filter(~held_out())
-    scored = score_toxicity(docs, fit_toxicity(training_sample(docs, labels)))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+    score = toxicity_score(F.col("text"), toxicity_model(spark, docs, folder))
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> tuple:
+    """Model learned from the labelled documents that aren't held out."""
+    return fit_toxicity(training_sample(docs, read_table(spark, folder, "labels").filter(~held_out())))
 
 
 def credentials(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +44,30 @@ def credentials(spark: SparkSession, folder: str) -> DataFrame:
     known = F.filter("credentials", lambda s: s["rank"] < KINDS.index("random"))
     count = lambda kind: F.size(F.filter("credentials", lambda s: s["rank"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("credentials")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    sized = stored(documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sources = source_targets(sized, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
+    taken = mix_sources(sized, sources).groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
+    named = sources.select("line", F.col("size").alias("source_size"), "target")
+    return sized.join(F.broadcast(named), line_of(F.col("source")) == F.col("line")).join(taken, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its token ids."""
+    packed = pack_documents(documents(spark, folder), tokenizer_file())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def quality_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    docs = documents(spark, folder)
+    return judge_quality(docs, language_references(docs))

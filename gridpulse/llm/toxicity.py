@@ -21,6 +21,7 @@ MAX_TRAINING_ROWS = 16_000  # labelled rows that one fit reads at most, chosen b
 LEAST_ROWS = 3  # training rows that must hold a feature before it gets a weight
 STEM_BYTES = 5  # the beginning of a longer word is a feature too, so that its inflected forms share a weight
 PASSES = 5
+SURE = 0.01  # rows whose score is this close to their label don't change the weights
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 2.0, 1.0
 
 
@@ -52,27 +53,26 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     common = np.zeros(2**FEATURE_BITS, np.uint16)
     for features in rows:
         common[features] += common[features] < LEAST_ROWS
-    rows = [features[common[features] >= LEAST_ROWS] for features in rows]
-    z, n = np.zeros(2**FEATURE_BITS, np.float32), np.zeros(2**FEATURE_BITS, np.float32)
-    bias_z = bias_n = 0.0
-
-    def weights(z, n, l1):
-        return -(z - np.sign(z) * l1) * (np.abs(z) > l1) / ((BETA + np.sqrt(n)) / ALPHA + L2)
-
+    known = np.flatnonzero(common >= LEAST_ROWS)
+    rows = [np.searchsorted(known, features[common[features] >= LEAST_ROWS]) for features in rows]
+    # The bias is one more feature, present in every row and never pushed to zero.
+    rows = [np.append(features, len(known)) for features in rows]
+    l1 = np.append(np.full(len(known), L1), 0.0)
+    z, n, w = np.zeros(len(l1)), np.zeros(len(l1)), np.zeros(len(l1))
     for _ in range(PASSES):
         for features, label in zip(rows, labels):
-            zf, nf = z[features], n[features]
-            w, bias = weights(zf, nf, L1), weights(bias_z, bias_n, 0.0)
-            slope = 1 / (1 + np.exp(-np.clip(w.sum() + bias, -30, 30))) - label
-            root = np.sqrt(nf + slope * slope)
-            z[features] = zf + slope - (root - np.sqrt(nf)) / ALPHA * w
-            n[features] = nf + slope * slope
-            bias_z += slope - (np.sqrt(bias_n + slope**2) - np.sqrt(bias_n)) / ALPHA * bias
-            bias_n += slope**2
-    w = weights(z, n, L1)
-    kept = np.flatnonzero(w)
+            slope = 1 / (1 + np.exp(-np.clip(w[features].sum(), -30, 30))) - label
+            if abs(slope) < SURE:
+                continue
+            nf = n[features]
+            more = nf + slope * slope
+            zf = z[features] + slope - (np.sqrt(more) - np.sqrt(nf)) / ALPHA * w[features]
+            z[features], n[features] = zf, more
+            least = l1[features]
+            w[features] = -(zf - np.sign(zf) * least) * (np.abs(zf) > least) / ((BETA + np.sqrt(more)) / ALPHA + L2)
+    kept = np.flatnonzero(w[:-1])
     yield pa.RecordBatch.from_arrays(
-        [pa.array(np.r_[-1, kept]), pa.array(np.r_[weights(bias_z, bias_n, 0.0), w[kept]].astype(np.float64))], ["feature", "weight"])
+        [pa.array(np.r_[-1, known[kept]]), pa.array(np.r_[w[-1], w[kept]])], ["feature", "weight"])
 
 
 def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -86,26 +86,27 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return model.column("feature").to_numpy(), model.column("weight").to_numpy()
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id, score`` of every document: 0 to 1, higher for likelier toxic text. Null text counts as empty."""
+def toxicity_score(text: Column, model: tuple[np.ndarray, np.ndarray]) -> Column:
+    """Score of a text: 0 to 1, higher for likelier toxic text. Null counts as empty."""
     features, weights = model
-    shared = docs.sparkSession.sparkContext.broadcast((features.astype(np.int32), weights))
+    features = features.astype(np.int32)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weight = shared.value
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weighty = np.zeros(2**FEATURE_BITS, bool)
-        weighty[known[1:]] = True
+        weighty[features[1:]] = True
         for batch in batches:
-            for row, texts in chunks(batch.column("text")):
+            scores = [np.zeros(0)]
+            for _, texts in chunks(batch):
                 found, owner = _features(texts)
                 hits = np.flatnonzero(weighty[found])
                 keys = np.unique(owner[hits].astype(np.int64) << FEATURE_BITS | found[hits])
-                of = weight[np.searchsorted(known, (keys & (2**FEATURE_BITS - 1)).astype(np.int32))]
-                total = weight[0] + np.bincount(keys >> FEATURE_BITS, of, len(texts))
-                scores = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(texts)), pa.array(scores)], ["doc_id", "score"])
+                of = weights[np.searchsorted(features, (keys & (2**FEATURE_BITS - 1)).astype(np.int32))]
+                total = weights[0] + np.bincount(keys >> FEATURE_BITS, of, len(texts))
+                scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            yield pa.array(np.concatenate(scores))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return score(text)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
