@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.credentials import KINDS, find_credentials, fit_randomness, labelled_strings, span_list
+from gridpulse.llm.main_text import extract_main_text
 from gridpulse.llm.mixing import line_of, mix_sources, source_targets, word_count
 from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.packing import pack_documents
 from gridpulse.llm.quality import judge_quality, language_references
 from gridpulse.llm.storage import documents, stored
 from gridpulse.llm.toxicity import fit_toxicity, held_out, toxicity_score, training_sample
+from gridpulse.llm.urls import apply_rules, calibrate, contains_any, fit_url_models, url_host, url_path, url_ratio
 from gridpulse.session import read_table
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (3, 1, 2), 1.5, 2  # of sources by name; all words taken; most reads of a source
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+REJECTED_HOST_WORDS = ("casino", "pills", "spam")  # hosts that train the model of rejected URLs whatever the rules say
 TOXIC = 0.7  # score from which a document counts as toxic
 
 
@@ -71,3 +75,23 @@ def quality_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept."""
     docs = documents(spark, folder)
     return judge_quality(docs, language_references(docs))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, lambda df: stored(df, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL: by the rules where one fits, else by the models learned from what the rules decide."""
+    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    pages = read_table(spark, folder, "pages").select("page_id", "url", host.alias("host"), path.alias("path"))
+    ruled = pages.withColumn("found", apply_rules(F.col("host"), F.col("path"), URL_RULES))
+    accepted = (F.col("found.verdict") == "allow") & ~contains_any(F.col("host"), REJECTED_HOST_WORDS)
+    # The limit comes from hosts that the models haven't seen, as most URLs without a rule are from such hosts.
+    labelled = ruled.filter("found is not null").select("url", accepted.alias("accepted"), (F.xxhash64("host") % 4 == 0).alias("unseen"))
+    model = fit_url_models(labelled.filter("not unseen"))
+    limit = calibrate(labelled.filter("unseen").select("accepted", url_ratio(F.col("url"), model).alias("ratio")))
+    judged = F.when(url_ratio(F.col("url"), model) >= limit, "allow").otherwise("block")
+    return ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", judged).alias("verdict"))

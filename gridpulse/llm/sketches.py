@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from gridpulse.llm.text_arrays import U64, Texts, mix, run_hashes, span_hashes
+from gridpulse.llm.text_arrays import U64, Texts, distinct, mix, run_hashes, span_hashes
 
 SHINGLE_WORDS = 5
 
@@ -19,7 +19,7 @@ def shingle_sets(texts: Texts, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     runs = run_hashes(hashes, words)
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        out.append(np.unique(runs[a : b - words + 1]) if b - a >= words else run_hashes(hashes[a:b], b - a)[: b > a])
+        out.append(distinct(runs[a : b - words + 1]) if b - a >= words else run_hashes(hashes[a:b], b - a)[: b > a])
     return out
 
 
@@ -31,7 +31,7 @@ def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
     still empty. After ``bins`` random rounds, round ``bins + i`` sends every
     item to bin i, so that no bin stays empty. Two sets agree in a bin with a
     chance equal to their Jaccard similarity, and the agreements concentrate
-    at least as well as with independent minimum hashes.
+    at least as well as with independent minimum hashes. ``bins`` is a power of two.
     """
     empty = U64(2**64 - 1)
     sketch = np.full(bins, empty, U64)
@@ -40,7 +40,7 @@ def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
         rounds = min(bins - done, max(1, 2 * bins // len(items)))
         seeds = np.arange(done, done + rounds, dtype=U64)
         hashed = mix(items[None, :] ^ mix(seeds, 7)[:, None])
-        where = (hashed % U64(bins)).astype(np.int64).ravel()
+        where = (hashed & U64(bins - 1)).astype(np.int64).ravel()
         values = ((seeds[:, None] << U64(48)) | (hashed >> U64(16))).ravel()
         np.minimum.at(sketch, where, values)
         done += rounds

@@ -84,6 +84,12 @@ def span_hashes(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[begins]) * _powers(size)[1][begins])
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; on hashes a sort is much faster than ``numpy.unique``."""
+    keys = np.sort(keys)
+    return keys[np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))]
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` neighbouring word hashes, by the run's first word."""
     n = max(0, len(words) - length + 1)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.llm.text_arrays import BASE, IS_APART, U64, Texts, chunks, mix, span_hashes
+from gridpulse.llm.text_arrays import BASE, IS_APART, U64, Texts, chunks, distinct, mix, span_hashes
 
 FEATURE_BITS = 24
 MAX_TRAINING_ROWS = 16_000  # labelled rows that one fit reads at most, chosen by a hash of their id
@@ -46,7 +46,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in chunks(batch.column("text")):
             features, owner = _features(texts)
-            keys = np.unique(owner.astype(np.int64) << FEATURE_BITS | features)
+            keys = distinct(owner.astype(np.int64) << FEATURE_BITS | features)
             cuts = np.searchsorted(keys, np.arange(1, len(texts)) << FEATURE_BITS)
             rows += np.split((keys & (2**FEATURE_BITS - 1)).astype(np.int32), cuts)
             labels += batch.column("label").slice(row, len(texts)).to_pylist()
@@ -100,7 +100,7 @@ def toxicity_score(text: Column, model: tuple[np.ndarray, np.ndarray]) -> Column
             for _, texts in chunks(batch):
                 found, owner = _features(texts)
                 hits = np.flatnonzero(weighty[found])
-                keys = np.unique(owner[hits].astype(np.int64) << FEATURE_BITS | found[hits])
+                keys = distinct(owner[hits].astype(np.int64) << FEATURE_BITS | found[hits])
                 of = weights[np.searchsorted(features, (keys & (2**FEATURE_BITS - 1)).astype(np.int32))]
                 total = weights[0] + np.bincount(keys >> FEATURE_BITS, of, len(texts))
                 scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
