@@ -13,6 +13,7 @@ from gridpulse.llm.mixing import line_of, mix_sources, source_targets, word_coun
 from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.packing import pack_documents
 from gridpulse.llm.quality import judge_quality, language_references
+from gridpulse.llm.repeats import remove_repeats
 from gridpulse.llm.storage import documents, stored
 from gridpulse.llm.toxicity import fit_toxicity, held_out, toxicity_score, training_sample
 from gridpulse.llm.urls import apply_rules, calibrate, contains_any, fit_url_models, url_host, url_path, url_ratio
@@ -95,3 +96,9 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     limit = calibrate(labelled.filter("unseen").select("accepted", url_ratio(F.col("url"), model).alias("ratio")))
     judged = F.when(url_ratio(F.col("url"), model) >= limit, "allow").otherwise("block")
     return ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", judged).alias("verdict"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a checksum of what is left."""
+    left = remove_repeats(documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
