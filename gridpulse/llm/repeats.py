@@ -24,6 +24,7 @@ from gridpulse.llm.text_arrays import U64, Texts, chunks, distinct, span_hashes
 
 MATCH_BYTES, ANCHOR_BYTES = 50, 25
 REACH = MATCH_BYTES - ANCHOR_BYTES + 1  # anchor positions within one match
+ANCHOR_WIDTH, SUFFIX_WIDTH = 4, 7  # bytes of a hash that are exchanged; anchors only select what to look at
 BATCH_BYTES, SHARD_BYTES = 4 << 20, 16 << 20  # text per batch and per shard of the index
 
 
@@ -57,11 +58,11 @@ class Passages:
         self.keys = hashes[self.anchors]
 
     def repeated(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the strings begin whose own anchor is in ``keys`` (sorted), and their hashes."""
+        """Where the strings begin whose own anchor is in ``keys`` (sorted upper parts of hashes), and their hashes."""
         if not len(self.anchors):
             return self.anchors, self.keys
         known = np.full(len(self.whole) + REACH - 1, 2**64 - 1, U64)
-        shared = _member(keys, self.keys)
+        shared = _member(keys, self.keys >> U64(64 - 8 * ANCHOR_WIDTH))
         known[self.anchors[shared]] = self.keys[shared]
         at = np.flatnonzero(self.whole & (_slide(known, REACH, np.minimum) == self.lowest))
         return at, span_hashes(self.sums, at, at + MATCH_BYTES)
@@ -74,12 +75,26 @@ def _member(known: np.ndarray, asked: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
 
 
-def _sharded(batch: int, hashes: np.ndarray, shards: int, kind: type) -> pa.Table:
-    """Sorted distinct hashes of a batch, as one row per shard of the index."""
+def _packed(hashes: np.ndarray, width: int) -> bytes:
+    """The upper ``width`` bytes of each hash."""
+    return (hashes >> U64(64 - 8 * width)).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpacked(data: pa.Scalar, width: int) -> np.ndarray:
+    part = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, width)
+    return np.hstack((part, np.zeros((len(part), 8 - width), np.uint8))).view(U64).ravel()
+
+
+def _sharded(batch: int, hashes: np.ndarray, shards: int, width: int) -> pa.Table:
+    """Sorted distinct hashes of a batch, as one row per shard of the index.
+
+    The shard follows from the whole hash, so the shard and the bytes kept
+    tell more than those bytes alone.
+    """
     shard = (hashes % U64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    rows = [(s, hashes[order[a:b]].astype(kind).tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    rows = [(s, _packed(hashes[order[a:b]], width)) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
     return pa.table({"batch": pa.array([batch] * len(rows), pa.int64()), "shard": pa.array([s for s, _ in rows], pa.int64()), "data": pa.array([d for _, d in rows], pa.binary())})
 
 
@@ -123,21 +138,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def anchors(table: pa.Table) -> pa.Table:
         keys = [Passages(t).keys for _, t in chunks(table.column("text"))]
-        return _sharded(table.column("batch")[0].as_py(), distinct(np.concatenate(keys)), shards, U64) if len(table) else table
+        return _sharded(table.column("batch")[0].as_py(), distinct(np.concatenate(keys)), shards, ANCHOR_WIDTH) if len(table) else table
 
     def shared_anchors(table: pa.Table) -> pa.Table:
         """Back to each batch: its anchors that other batches have too."""
-        parts = [np.frombuffer(d.as_buffer(), U64) for d in table.column("data")]
+        parts = [_unpacked(d, ANCHOR_WIDTH) for d in table.column("data")]
         keys = np.sort(np.concatenate(parts))
         twice = distinct(keys[1:][keys[1:] == keys[:-1]])
-        return table.set_column(2, "data", pa.array([p[_member(twice, p)].tobytes() for p in parts], pa.binary()))
+        return table.set_column(2, "data", pa.array([_packed(p[_member(twice, p)] << U64(32), ANCHOR_WIDTH) for p in parts], pa.binary()))
 
     def earlier(table: pa.Table) -> pa.Table:
         """Back to each batch: one bit for each of its suffixes, set if an earlier batch has it."""
         order = np.argsort(table.column("batch").to_numpy())
         family, bits = Levels(), [b""] * len(order)
         for i in order:
-            hashes = np.frombuffer(table.column("data")[int(i)].as_buffer(), U64)
+            hashes = _unpacked(table.column("data")[int(i)], SUFFIX_WIDTH)
             found = family.scan(hashes)
             family.add(hashes[~found])
             bits[i] = np.packbits(found).tobytes()
@@ -148,12 +163,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         table = table.sort_by("doc_id")
         ids = table.column("doc_id").to_numpy()
         kind = notes.column("shard").to_numpy()
-        data = lambda k: [np.frombuffer(notes.column("data")[int(i)].as_buffer(), np.uint8) for i in np.flatnonzero(kind == k)]
-        copies = np.isin(ids, np.concatenate([np.zeros(0, np.int64), *(d.view(np.int64) for d in data(COPIES))]))
+        data = lambda k, width: [_unpacked(notes.column("data")[int(i)], width) for i in np.flatnonzero(kind == k)]
+        copies = np.isin(ids, np.concatenate([np.zeros(0, np.int64), *(d.view(np.int64) for d in data(COPIES, 8))]))
         pieces = [(row, t, Passages(t)) for row, t in chunks(table.column("text"))]
         # Anchors also repeat if two documents of this batch have them.
-        own = np.sort(np.concatenate([distinct_by_owner(p, row) for row, _, p in pieces]))
-        keys = distinct(np.concatenate([own[1:][own[1:] == own[:-1]], *(d.view(U64) for d in data(ANCHORS))]))
+        own = np.sort(np.concatenate([distinct_by_owner(p) for _, _, p in pieces]))
+        keys = distinct(np.concatenate([own[1:][own[1:] == own[:-1]], *data(ANCHORS, ANCHOR_WIDTH)]))
         found = []
         for row, _, p in pieces:
             at, hashes = p.repeated(keys)
@@ -166,7 +181,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         if not len(table):
             return pa.table({"batch": pa.array([], pa.int64()), "shard": pa.array([], pa.int64()), "data": pa.array([], pa.binary())})
         *_, found = candidates(table, notes)
-        return _sharded(table.column("batch")[0].as_py(), distinct(np.concatenate([f[2] for f in found])), shards, U64)
+        return _sharded(table.column("batch")[0].as_py(), distinct(np.concatenate([f[2] for f in found])), shards, SUFFIX_WIDTH)
 
     def cut(table: pa.Table, notes: pa.Table) -> pa.Table:
         table, ids, copies, pieces, found = candidates(table, notes)
@@ -197,10 +212,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
         return pa.table([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
 
-    def distinct_by_owner(p: Passages, row: int) -> np.ndarray:
+    def distinct_by_owner(p: Passages) -> np.ndarray:
         """Each document's anchors once."""
-        order = np.lexsort((p.keys, p.owner[p.anchors])) if len(p.anchors) else np.zeros(0, np.int64)
-        keys, owner = p.keys[order], p.owner[p.anchors[order]] if len(order) else order
+        short = p.keys >> U64(64 - 8 * ANCHOR_WIDTH)
+        order = np.lexsort((short, p.owner[p.anchors])) if len(p.anchors) else np.zeros(0, np.int64)
+        keys, owner = short[order], p.owner[p.anchors[order]] if len(order) else order
         return keys[np.concatenate((np.ones(min(1, len(keys)), bool), (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])))]
 
     # Whole copies of an earlier document need no search.
