@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,12 @@ class WordTokens:
         return [self.first[words[0]] + b"".join(map(self.after.__getitem__, words[1:])) for words in parts]
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokens(path)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Sequences of at most 2048 tokens from ``doc_id, text`` (null text: empty).
 
@@ -115,7 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     sequence needs padding. ``tokenizer_file`` must be readable on every executor.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []  # pieces of the sequence that isn't full yet
         filled = 0
