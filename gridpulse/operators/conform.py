@@ -171,6 +171,16 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
+def one_json_value(text: Column) -> Column:
+    """The JSON value that makes up the whole text; null if anything else stands before or after it.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements, and anything that follows it breaks or lengthens the array.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
 def conform_values(df: DataFrame, keep: list | None = None) -> DataFrame:
     """Rows of JSON text in ``value`` with their canonical reading and verdict.
 
@@ -180,7 +190,7 @@ def conform_values(df: DataFrame, keep: list | None = None) -> DataFrame:
     """
     text = df.select(*(keep or []), F.col("value").cast("string").alias("value_text"))
     names = text.columns
-    return conform_objects(text, F.try_parse_json(F.col("value_text")), names)
+    return conform_objects(text, one_json_value(F.col("value_text")), names)
 
 
 def conform_messages(messages: DataFrame) -> DataFrame:
@@ -253,7 +263,7 @@ def normalize_dumps(dumps: DataFrame) -> DataFrame:
 
 def normalize_bulk_lines(lines: DataFrame) -> DataFrame:
     """Canonical readings of all-string JSON lines; event time is always null."""
-    conformed = conform_objects(lines, F.try_parse_json(F.col("line")), ["path", "line_no"], with_time=False)
+    conformed = conform_objects(lines, one_json_value(F.col("line")), ["path", "line_no"], with_time=False)
     return keep_rows(conformed, "parseable", ["path", "line_no", *READING])
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridpulse.operators import conform
 from gridpulse.operators.history import clean_history
 from gridpulse.session import read_table, table_path, use_utc, work_root
-from gridpulse.sources.topic import landed_message_stream, landed_messages
+from gridpulse.sources.topic import landed_messages, landed_table_stream
 
 log = logging.getLogger("gridpulse")
 
@@ -19,11 +18,14 @@ HISTORY = "bess_history"
 BULK = "bulk_lines"
 DUMPS = "history_dumps"
 INSPECTIONS = "inspection_rows"
+FILES_PER_BATCH = 200  # part files of a backlog that one micro-batch takes
 
 
 def prepare(spark: SparkSession) -> None:
     """Session settings every job relies on."""
     use_utc(spark)
+    # Of a key that a JSON object repeats, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -52,13 +54,13 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's messages as a stream, from the earliest landed message.
 
-    The landed table is one file, which a file stream reads in one task; the
-    round-robin repartition spreads each micro-batch over the cores before
+    The table may be one file or a folder of part files. A single file is read
+    in one task; the round-robin repartition spreads each micro-batch over the cores before
     parsing. A Kafka source gets the same effect without a shuffle from its
     ``minPartitions`` option (see :func:`gridpulse.sources.topic.kafka_options`).
     """
     prepare(spark)
-    stream = landed_message_stream(spark, folder, f"{MESSAGES}.parquet")
+    stream = landed_table_stream(spark, table_path(folder, MESSAGES), FILES_PER_BATCH)
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
@@ -109,7 +111,3 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
-
-
-def no_nulls(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.filter(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False))
