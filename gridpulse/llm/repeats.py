@@ -98,6 +98,16 @@ def _sharded(batch: int, hashes: np.ndarray, shards: int, width: int) -> pa.Tabl
     return pa.table({"batch": pa.array([batch] * len(rows), pa.int64()), "shard": pa.array([s for s, _ in rows], pa.int64()), "data": pa.array([d for _, d in rows], pa.binary())})
 
 
+def _answers(hashes: np.ndarray, shards: int, notes: pa.Table, base: int) -> np.ndarray:
+    """The shards' bits for the hashes that a batch sent them; their notes are numbered from ``base`` on."""
+    shard, out = (hashes % U64(shards)).astype(np.int64), np.zeros(len(hashes), bool)
+    for number, bits in zip(notes.column("shard").to_pylist(), notes.column("data")):
+        if 0 <= number - base < shards:
+            where = np.flatnonzero(shard == number - base)
+            out[where] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=len(where)).astype(bool)
+    return out
+
+
 class Levels:
     """A family of sorted arrays whose sizes fall geometrically."""
 
@@ -141,11 +151,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return _sharded(table.column("batch")[0].as_py(), distinct(np.concatenate(keys)), shards, ANCHOR_WIDTH) if len(table) else table
 
     def shared_anchors(table: pa.Table) -> pa.Table:
-        """Back to each batch: its anchors that other batches have too."""
+        """Back to each batch: one bit for each of its anchors, set if another batch has it too."""
         parts = [_unpacked(d, ANCHOR_WIDTH) for d in table.column("data")]
         keys = np.sort(np.concatenate(parts))
         twice = distinct(keys[1:][keys[1:] == keys[:-1]])
-        return table.set_column(2, "data", pa.array([_packed(p[_member(twice, p)] << U64(32), ANCHOR_WIDTH) for p in parts], pa.binary()))
+        return table.set_column(2, "data", pa.array([np.packbits(_member(twice, p)).tobytes() for p in parts], pa.binary()))
 
     def earlier(table: pa.Table) -> pa.Table:
         """Back to each batch: one bit for each of its suffixes, set if an earlier batch has it."""
@@ -163,12 +173,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         table = table.sort_by("doc_id")
         ids = table.column("doc_id").to_numpy()
         kind = notes.column("shard").to_numpy()
-        data = lambda k, width: [_unpacked(notes.column("data")[int(i)], width) for i in np.flatnonzero(kind == k)]
-        copies = np.isin(ids, np.concatenate([np.zeros(0, np.int64), *(d.view(np.int64) for d in data(COPIES, 8))]))
+        copied = [_unpacked(notes.column("data")[int(i)], 8).view(np.int64) for i in np.flatnonzero(kind == COPIES)]
+        copies = np.isin(ids, np.concatenate([np.zeros(0, np.int64), *copied]))
         pieces = [(row, t, Passages(t)) for row, t in chunks(table.column("text"))]
         # Anchors also repeat if two documents of this batch have them.
         own = np.sort(np.concatenate([distinct_by_owner(p) for _, _, p in pieces]))
-        keys = distinct(np.concatenate([own[1:][own[1:] == own[:-1]], *data(ANCHORS, ANCHOR_WIDTH)]))
+        sent = distinct(np.concatenate([p.keys for _, _, p in pieces]))
+        shared = sent[_answers(sent, shards, notes, ANCHORS)] >> U64(64 - 8 * ANCHOR_WIDTH)
+        keys = distinct(np.concatenate([own[1:][own[1:] == own[:-1]], shared]))
         found = []
         for row, _, p in pieces:
             at, hashes = p.repeated(keys)
@@ -187,11 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         table, ids, copies, pieces, found = candidates(table, notes)
         hashes, first = distinct(np.concatenate([f[2] for f in found])), None
         # Strings that an earlier batch has, then for each the first document here that has it.
-        shard, before = (hashes % U64(shards)).astype(np.int64), np.zeros(len(hashes), bool)
-        for s, bits in zip(notes.column("shard").to_pylist(), notes.column("data")):
-            if s >= 0:
-                where = np.flatnonzero(shard == s)
-                before[where] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=len(where)).astype(bool)
+        before = _answers(hashes, shards, notes, 0)
         first = np.full(len(hashes), np.iinfo(np.int64).max)
         place = [np.searchsorted(hashes, f[2]) for f in found]
         for at, (_, doc, _) in zip(place, found):
@@ -227,12 +235,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     by_batch = texts.groupBy("batch")
     again = by_batch.applyInArrow(anchors, parcel).groupBy("shard").applyInArrow(shared_anchors, parcel)
-    notes = again.withColumn("shard", F.lit(ANCHORS).cast("long")).union(copies)
+    notes = again.withColumn("shard", F.col("shard") + ANCHORS).union(copies)
     known = by_batch.cogroup(notes.groupBy("batch")).applyInArrow(suffixes, parcel).groupBy("shard").applyInArrow(earlier, parcel)
     return by_batch.cogroup(notes.union(known).groupBy("batch")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-ANCHORS, COPIES = -1, -2  # what a note to a batch holds, where it isn't the answer of a shard
+# Numbers of the notes to a batch: answers on suffixes count from 0, those on anchors from ANCHORS.
+ANCHORS, COPIES = -(1 << 40), -1
 
 
 def _little_endian(number):
