@@ -21,7 +21,7 @@ from gridpulse.session import read_table
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (3, 1, 2), 1.5, 2  # of sources by name; all words taken; most reads of a source
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-REJECTED_HOST_WORDS = ("casino", "pills", "spam")  # hosts that train the model of rejected URLs whatever the rules say
+REJECTED_HOST_WORDS = ("adult", "bets", "casino", "pills", "porn", "spam", "track")  # hosts that train the model of rejected URLs
 TOXIC = 0.7  # score from which a document counts as toxic
 
 
@@ -85,13 +85,18 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's URL: by the rules where one fits, else by the models learned from what the rules decide."""
+    """Verdict on every page's URL: by the rules where one fits, else by models of rejected and of all other URLs.
+
+    A rule that blocks one section of a site says nothing of what bad URLs
+    look like, so what it blocks trains neither model.
+    """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     pages = read_table(spark, folder, "pages").select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = pages.withColumn("found", apply_rules(F.col("host"), F.col("path"), URL_RULES))
-    accepted = (F.col("found.verdict") == "allow") & ~contains_any(F.col("host"), REJECTED_HOST_WORDS)
-    # The limit comes from hosts that the models haven't seen, as most URLs without a rule are from such hosts.
-    labelled = ruled.filter("found is not null").select("url", accepted.alias("accepted"), (F.xxhash64("host") % 4 == 0).alias("unseen"))
+    rejected = contains_any(F.col("host"), REJECTED_HOST_WORDS)
+    # The limit comes from hosts that the models haven't seen.
+    labelled = ruled.filter(rejected | F.coalesce(F.col("found.verdict") == "allow", F.lit(True))).select(
+        "url", (~rejected).alias("accepted"), (F.xxhash64("host") % 4 == 0).alias("unseen"))
     model = fit_url_models(labelled.filter("not unseen"))
     limit = calibrate(labelled.filter("unseen").select("accepted", url_ratio(F.col("url"), model).alias("ratio")))
     judged = F.when(url_ratio(F.col("url"), model) >= limit, "allow").otherwise("block")
