@@ -81,7 +81,7 @@ def quality_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     pages = read_table(spark, folder, "pages")
-    return extract_main_text(pages, lambda df: stored(df, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    return extract_main_text(pages, stored).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,14 +98,16 @@ def extract_main_text(pages: DataFrame, keep) -> DataFrame:
 
     ``text`` has one line per block, white space within a block being one
     space; it is empty where a page has no article. A page whose layout lacks
-    its host's path gives the container it voted for itself. ``keep`` stores
-    the parsed pages, which are read twice.
+    its host's path gives the container it voted for itself. ``keep`` stores a
+    DataFrame under a name and rereads it: the parsed pages, which are read
+    twice, and each host's path. Spark knows the size of the stored paths, so
+    it sends them to every task if they are small and else sorts both sides.
     """
     read = keep(pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).mapInArrow(
-        _read, "page_id long, url string, host string, blocks array<struct<path:string,text:string>>, vote string, weight long"))
+        _read, "page_id long, url string, host string, blocks array<struct<path:string,text:string>>, vote string, weight long"), "pages")
     votes = read.filter("vote is not null").groupBy("host", "vote").agg(F.sum(F.log1p("weight")).alias("votes"))
     winners = votes.groupBy(F.col("host").alias("of")).agg(F.max_by("vote", F.struct("votes", "vote")).alias("winner"))
-    chosen = read.join(winners, F.col("host") == F.col("of"), "left")
+    chosen = read.join(keep(winners, "layouts"), F.col("host") == F.col("of"), "left")
     of = lambda path: F.filter("blocks", lambda b: (b["path"] == path) | b["path"].startswith(F.concat(path, F.lit("/"))))
     own, shared = of(F.col("vote")), of(F.col("winner"))
     blocks = F.when(F.size(shared) > 0, shared).otherwise(own)
