@@ -8,6 +8,7 @@ of the curve end to end and cuts it into full sequences.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,9 @@ from gridpulse.llm.text_arrays import U64, Texts, chunks, mix, span_hashes
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 DIMENSIONS, LEVELS = 4, 8  # of the curve: 8 bits in each of 4 dimensions
-REMEMBERED_WORDS = 400_000  # whose token ids a task keeps at most
-SPACE_RUN = re.compile(r" (?:\s|$)")
+WORD_EDGE = re.compile(r"\s\S|\S\s")
+# What byte-level encoding splits a text into before it merges bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _points(texts: Texts) -> np.ndarray:
@@ -75,40 +78,54 @@ def curve_place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(np.concatenate([np.zeros(0, np.int64), *(hilbert_keys(_points(texts), LEVELS) for _, texts in chunks(batch))]))
 
 
-class WordTokens:
-    """Token ids of texts, remembered per word.
+def _byte_letters() -> dict[str, int]:
+    """The letter that a byte-level vocabulary writes for each byte: itself if printable, else one from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
-    Byte-level pair encoding never joins bytes across a space that begins a
-    word, so a text's ids are those of its words, each with the space before
-    it. Only words that aren't remembered go through the tokenizer.
+
+class TextTokens:
+    """Token ids of texts, by a tokenizer file.
+
+    If a byte-level vocabulary is numbered in the order of its merges, as most
+    are, a second encoder gives the same ids in a quarter of the time. It is
+    slow only on pieces of many thousand characters; texts that may hold one,
+    and other vocabularies, go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.first, self.after = Tokenizer.from_file(path), {}, {}
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for word, got in zip(new, self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)):
-            known[word] = np.array(got.ids, "<u4").tobytes()
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers, low byte first."""
-        # A space before white space or at the end belongs to a longer run: such a text is encoded whole.
-        parts = [[text] if SPACE_RUN.search(text) else text.split(" ") for text in texts]
-        self._learn(self.first, {words[0] for words in parts}, "")
-        self._learn(self.after, {w for words in parts for w in words[1:]}, " ")
-        return [self.first[words[0]] + b"".join(map(self.after.__getitem__, words[1:])) for words in parts]
+        self.tokenizer = Tokenizer.from_file(path)
+        self.quick = self._quick(json.loads(self.tokenizer.to_str()))
+
+    @staticmethod
+    def _quick(file: dict) -> tiktoken.Encoding | None:
+        model, split, added = file["model"], file["pre_tokenizer"] or {}, file["added_tokens"]
+        plain_split = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        if model["type"] != "BPE" or file["normalizer"] or not plain_split or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
+            return None
+        special = {t["content"]: t["id"] for t in added}
+        merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+        if merged != sorted(merged) or len(merged) + 256 != len(model["vocab"].keys() - special.keys()):
+            return None
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        return tiktoken.Encoding("file", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers, low byte first."""
+        if self.quick and all(WORD_EDGE.search(text, at, at + 1000) for at in range(0, len(text) - 1000, 1000)):
+            return self.quick.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    """One per Python worker, so that later tasks know the words of earlier ones."""
-    return WordTokens(path)
+def text_tokens(path: str) -> TextTokens:
+    """One per Python worker, so that later tasks needn't load the file again."""
+    return TextTokens(path)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -122,7 +139,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     sequence needs padding. ``tokenizer_file`` must be readable on every executor.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(tokenizer_file)
+        tokens = text_tokens(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []  # pieces of the sequence that isn't full yet
         filled = 0
@@ -135,9 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, done = batch.slice(at, 256), []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.ids(texts)):
-                    ids += END_TOKEN.to_bytes(4, "little")
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                    ids = tokens.ids(text or "") + END_TOKEN.to_bytes(4, "little")
                     count, start = len(ids) // 4, 0
                     while start < count:
                         length = min(count - start, SEQUENCE_TOKENS - filled)
