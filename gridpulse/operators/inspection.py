@@ -60,6 +60,11 @@ def from_export_csv(spark, path: str, mapping: dict[str, str] | None = None) ->
     return select_rename(raw, wanted)
 
 
+def with_column_names(export: DataFrame) -> DataFrame:
+    """An export's columns under lower-case names with underscores, all text; empty fields are null."""
+    return export.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c.strip().lower().replace(" ", "_")) for c in export.columns])
+
+
 def red_violation_counts(rows: DataFrame, view: str = "inspections") -> DataFrame:
     """RED violations per business name, through a named view queried in SQL.
 

@@ -21,6 +21,17 @@ def inspection_red_counts(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def load_inspections(spark: SparkSession, export: str, table_folder: str, view: str = "inspections") -> DataFrame:
+    """Load the header CSV ``export`` into the Parquet folder of a table, replacing it, and name it as a view for SQL.
+
+    Columns go by their header names, in any order. Cells stay as they are.
+    """
+    overwrite_parquet(inspection.with_column_names(csv_scan(spark, export)), table_folder)
+    loaded = spark.read.parquet(table_folder)
+    loaded.createOrReplaceTempView(view)
+    return spark.table(view)
+
+
 def result_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the RED violation counts as header CSV in a fresh folder; read it back."""
     counts = inspection.red_violation_counts(table(spark, folder, INSPECTIONS))

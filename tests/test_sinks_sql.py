@@ -3,6 +3,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from gridpulse.operators import inspection, sql as sqlops
+from gridpulse.plans.inspection import load_inspections
 from gridpulse.schema import HISTORY_STORED
 from gridpulse.sinks.files import compact_partitions, export_csv
 from gridpulse.sinks.tables import save_table
@@ -86,3 +87,12 @@ def test_inspection_csv_export_is_renamed_and_counted(spark, scratch):
     assert equality_filter(select_rename(df, {"Violation Type": "v"}), "v", "RED").count() == 2
     nested = spark.createDataFrame([(1, (2, "a"))], "id int, data struct<x:int, y:string>")
     assert flatten_struct(nested, "data").columns == ["id", "x", "y"]
+
+
+def test_inspection_load_goes_by_header_names(spark, scratch):
+    with open(f"{scratch}/export.csv", "w", newline="") as f:  # made-up rows with quotes, a line break and a leading zero
+        f.write('Violation Code,Name,Record Id\n0110," A ""B"", \\\nC ",\n"",é,7\n')
+    for _ in range(2):  # a second load replaces the first
+        load_inspections(spark, f"{scratch}/export.csv", f"{scratch}/table", "loaded_inspections")
+    rows = spark.sql("SELECT name, violation_code, record_id FROM loaded_inspections").collect()
+    assert sorted(map(tuple, rows)) == [(' A "B", \\\nC ', "0110", None), ("é", None, "7")]
