@@ -26,6 +26,8 @@ ASIDE_TAGS = {"head", "header", "footer", "nav", "aside", "form", "menu", "dialo
 # Class or id words of what isn't the article.
 ASIDE_NAMES = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|widget\w*|footer|header|masthead|comments?|respond|replies|share|social|related|newsletter|subscribe|cookies?|consent|notice|alert|popup|modal|login|search)(?:$|[-_ ])", re.I)
 NAME = re.compile(r"""\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Classes that say how a container looks beside such a part, not that it is one.
+STATES = re.compile(r"^(?:has|have|with|without|no|is|show|hide)[-_]|[-_](?:open|opened|closed|enabled|disabled|on|off|visible|hidden)$", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -33,9 +35,11 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     """The page's blocks of text in order, each with its container's path and how many characters are links.
 
     Menus, headers, footers, forms, adverts, comments and the like are left out.
+    A container whose class only contains such a word, as in ``right-sidebar``,
+    stays if it holds most of the page's text outside links.
     """
-    blocks: list[tuple[str, str, int]] = []
-    open_: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
+    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
+    open_: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, left out, where containers began that may be
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -43,7 +47,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text and not open_[-1][2]:
-            blocks.append((open_[-1][1], text, min(linked, len(text))))
+            blocks.append((open_[-1][1], text, min(linked, len(text)), open_[-1][3]))
         parts.clear()
         linked = 0
 
@@ -66,11 +70,17 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
             elif tag in CONTAINERS and not m[4].endswith("/"):
                 names = " ".join(a or b or c for _, a, b, c in NAME.findall(m[4]))
                 classes = ".".join(sorted(re.sub(r"\d+", "", names).split()))
-                out = open_[-1][2] or tag in ASIDE_TAGS and not (tag == "header" and "article" in open_[-1][1]) or tag not in ("html", "body") and bool(ASIDE_NAMES.search(names))
-                open_.append((tag, f"{open_[-1][1]}/{tag}" + ("." + classes if classes else ""), out))
+                aside = [] if tag in ("html", "body") else [n for n in names.split() if not STATES.search(n) and ASIDE_NAMES.search(n)]
+                out = open_[-1][2] or tag in ASIDE_TAGS and not (tag == "header" and "article" in open_[-1][1]) or any(ASIDE_NAMES.fullmatch(n) for n in aside)
+                open_.append((tag, f"{open_[-1][1]}/{tag}" + ("." + classes if classes else ""), out, open_[-1][3] + ((at,) if aside else ())))
     parts.append(html[at:])
     flush()
-    return blocks
+    held: dict[int, int] = {}
+    for _, text, linked, doubtful in blocks:
+        for begin in doubtful:
+            held[begin] = held.get(begin, 0) + len(text) - linked
+    half = sum(len(text) - linked for _, text, linked, _ in blocks) / 2
+    return [(path, text, linked) for path, text, linked, doubtful in blocks if all(held[begin] > half for begin in doubtful)]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
