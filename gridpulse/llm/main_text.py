@@ -1,7 +1,7 @@
 """The main text of web pages, found by agreement among a host's pages.
 
-Pages of one host share a layout. On each page the container with the most
-running text gets the page's vote, as a path of tags and classes in which
+Pages of one host share a layout. On each page the container that holds the
+article gets the page's vote, as a path of tags and classes in which
 numbers are left out. The path with the most votes on a host then says where
 the article stands on all of its pages.
 """
@@ -22,6 +22,8 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|$)|</?[a-zA-Z][^>]*>?""", re.S | re.I)
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "th", "ul", "ol", "dl", "figure", "blockquote", "header", "footer", "nav", "aside", "form", "head", "menu", "dialog"}
 BREAKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "title", "figcaption", "address", "caption", "option"}
+CONTENT_TAGS = {"table", "tbody", "tr", "td", "th", "ul", "ol", "dl", "figure", "blockquote"}  # parts of an article rather than of a page
+NEARLY_ALL = 0.9
 ASIDE_TAGS = {"head", "header", "footer", "nav", "aside", "form", "menu", "dialog"}
 # Class or id words of what isn't the article.
 ASIDE_NAMES = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|widget\w*|footer|header|masthead|comments?|respond|replies|share|social|related|newsletter|subscribe|cookies?|consent|notice|alert|popup|modal|login|search)(?:$|[-_ ])", re.I)
@@ -69,7 +71,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                         pass
             elif tag in CONTAINERS and not m[4].endswith("/"):
                 names = " ".join(a or b or c for _, a, b, c in NAME.findall(m[4]))
-                classes = ".".join(sorted(re.sub(r"\d+", "", names).split()))
+                classes = ".".join(sorted(re.sub(r"[\d/]+", "", names).split()))
                 aside = [] if tag in ("html", "body") else [n for n in names.split() if not STATES.search(n) and ASIDE_NAMES.search(n)]
                 out = open_[-1][2] or tag in ASIDE_TAGS and not (tag == "header" and "article" in open_[-1][1]) or any(ASIDE_NAMES.fullmatch(n) for n in aside)
                 open_.append((tag, f"{open_[-1][1]}/{tag}" + ("." + classes if classes else ""), out, open_[-1][3] + ((at,) if aside else ())))
@@ -83,20 +85,49 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     return [(path, text, linked) for path, text, linked, doubtful in blocks if all(held[begin] > half for begin in doubtful)]
 
 
+def article_path(blocks: list[tuple[str, str, int]]) -> tuple[str | None, int]:
+    """Path of the container that holds a page's article, and how much text outside links it holds.
+
+    That is the deepest one with nearly all of the page's text or, where other
+    text is spread over the page, the one with the most text directly in it.
+    An outer container takes its place if it is an ``article``, or if text
+    directly in it, such as a headline, outweighs its other divisions.
+    """
+    direct: dict[str, int] = {}
+    for path, text, linked in blocks:
+        direct[path] = direct.get(path, 0) + len(text) - 2 * linked
+    if not direct:
+        return None, 0
+    total: dict[str, int] = {}
+    content: dict[str, int] = {}  # text directly in a container or in its lists, tables and quotes
+    for path, score in direct.items():
+        outer, plain = path, True
+        while True:
+            total[outer] = total.get(outer, 0) + max(0, score)
+            if plain:
+                content[outer] = content.get(outer, 0) + max(0, score)
+            if not outer:
+                break
+            outer, _, name = outer.rpartition("/")
+            plain = plain and name.partition(".")[0] in CONTENT_TAGS
+    whole = [p for p in total if p.rpartition("/")[2].partition(".")[0] not in ("", "html", "body") and total[p] >= NEARLY_ALL * total[""] > 0]
+    best = max(whole, key=lambda p: p.count("/")) if whole else max(direct, key=lambda p: (direct[p], p))
+    outer = best
+    while outer := outer.rpartition("/")[0]:
+        inside = content[best] if best in content and all(n.partition(".")[0] in CONTENT_TAGS for n in best[len(outer) + 1 :].split("/")) else 0
+        own = content.get(outer, 0) - inside
+        if outer.rpartition("/")[2].partition(".")[0] == "article" or direct.get(outer, 0) > 0 and own >= total[outer] - total[best] - own:
+            best = outer
+    return best, total[best]
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of each page, and the path that gets its vote: the container with the most text outside links."""
+    """Blocks of each page, and the path that gets its vote."""
     for batch in batches:
         for start in range(0, len(batch), 200):
             part = batch.slice(start, 200)
             pages = [page_blocks(html or "") for html in part.column("html").to_pylist()]
-            votes, weights = [], []
-            for blocks in pages:
-                scores: dict[str, int] = {}
-                for path, text, linked in blocks:
-                    scores[path] = scores.get(path, 0) + len(text) - 2 * linked
-                best = max(scores, key=lambda p: (scores[p], p), default=None)
-                votes.append(best)
-                weights.append(max(0, scores[best]) if best is not None else 0)
+            votes, weights = zip(*map(article_path, pages))
             rows = [[{"path": p, "text": t} for p, t, _ in blocks] for blocks in pages]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), part.column("host"), pa.array(rows, pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))), pa.array(votes, pa.string()), pa.array(weights, pa.int64())],
