@@ -1,7 +1,8 @@
 """Removing passages that already stand in an earlier document.
 
 A byte goes if a string of 50 bytes around it also begins in a document with a
-smaller id. The corpus is cut into batches by document id. Every batch yields
+smaller id. The corpus is cut by document id into batches of like size in
+bytes, however the ids are spread. Every batch yields
 the sorted hashes of its 50-byte suffix beginnings, a suffix array as deep as
 a match has to be, and batch after batch is scanned against an index family:
 sorted levels, of which two of like size are merged as soon as they meet, so
@@ -15,6 +16,8 @@ repeat have only anchors that repeat; a first exchange finds those.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -129,20 +132,45 @@ class Levels:
             self.levels[-1] = np.sort(np.concatenate((self.levels[-1], last)), kind="stable")
 
 
+def batch_begins(docs: DataFrame, most: int) -> tuple[np.ndarray, int]:
+    """The smallest id of each batch of about ``most`` bytes or one long document, and the bytes of all texts."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """First id and bytes of short stretches of rows sorted by id."""
+        for batch in batches:
+            if len(batch):
+                ids, sizes = (column.to_numpy() for column in batch.columns)
+                number = (np.cumsum(sizes) - sizes) // max(1, most // 8)
+                at = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(np.add.reduceat(sizes, at))], ["begin", "size"])
+
+    sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("size"))
+    found = sizes.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pieces, "begin long, size long").collect()
+    begins, filled = [], 0
+    for begin, size in sorted(found):
+        if not begins or filled + size > most:
+            begins.append(begin)
+            filled = 0
+        filled += size
+    return np.array(begins, np.int64), sum(size for _, size in found)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every document of ``doc_id, text`` without the passages that documents with smaller ids have.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: size in UTF-8 bytes,
     removed bytes and unbroken runs of them, and the remaining bytes. A null
     text is empty; rows without a doc_id are left out; rows with one doc_id
-    don't count as earlier than each other. Ids should be spread evenly over
-    their range, as a batch is a stretch of ids.
+    don't count as earlier than each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
-    size, low, high = docs.agg(F.sum(F.octet_length("text")), F.min("doc_id"), F.max("doc_id")).first()
-    batches, shards = 1 + (size or 0) // BATCH_BYTES, 1 + (size or 0) // SHARD_BYTES
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // batches))
-    batch = F.floor((F.col("doc_id") - (low or 0)) / width)
+    begins, size = batch_begins(docs, BATCH_BYTES)
+    shards = 1 + size // SHARD_BYTES
+
+    @F.arrow_udf("long")
+    def batch_of(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(begins, ids.to_numpy(zero_copy_only=False), "right") - 1)
+
+    batch = batch_of("doc_id")
     texts = docs.select(batch.alias("batch"), "doc_id", "text")
     parcel = "batch long, shard long, data binary"
 
