@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.credentials import KINDS, find_credentials, fit_randomness, labelled_strings, span_list
+from gridpulse.llm.importance import draw_like_target
+from gridpulse.llm.infill import fill_in_middle, original_text
+from gridpulse.llm.languages import fit_languages, predict_language
 from gridpulse.llm.main_text import extract_main_text
 from gridpulse.llm.mixing import line_of, mix_sources, source_targets, word_count
 from gridpulse.llm.near_duplicates import near_duplicate_groups
@@ -107,3 +110,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier documents, and a checksum of what is left."""
     left = remove_repeats(documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """A fill-in-middle example from every document: its form, lengths and checksum, and that of the text rebuilt from it."""
+    made = documents(spark, folder).select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, by a model that never saw the held-out quarter."""
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = documents(spark, folder)
+    found = predict_language(F.col("text"), fit_languages(docs.filter(~unseen)))
+    return docs.select("doc_id", unseen.alias("held_out"), found.alias("found")).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark's texts, in the order of the draw, and all others."""
+    return draw_like_target(documents(spark, folder), read_table(spark, folder, "benchmark"))
