@@ -110,6 +110,19 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: in
     return w[:-1], w[-1]
 
 
+def _chosen(labelled: DataFrame) -> DataFrame:
+    """``doc_id, lang`` of the :data:`ROWS_PER_LANGUAGE` rows of each language that come first by a hash of their id.
+
+    Hashes are spread evenly over 0 to 1, so a common language's rows are first
+    cut down to about twice as many as are wanted, before they meet in one task.
+    """
+    rows = labelled.select("doc_id", "lang", (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53).alias("place"))
+    counts = rows.groupBy("lang").agg((2 * ROWS_PER_LANGUAGE / F.count("*")).alias("enough"))
+    near = rows.join(F.broadcast(counts), "lang").filter(F.col("place") <= F.col("enough"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    return near.withColumn("row", first).filter(F.col("row") <= ROWS_PER_LANGUAGE).select("doc_id", "lang").distinct()
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """A model learned from ``doc_id, text, lang``; rows with a null language are left out.
 
@@ -120,9 +133,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """
     labelled = labelled.filter("lang is not null")
     idf = inverse_frequencies(labelled)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= ROWS_PER_LANGUAGE)
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang").distinct()), "doc_id")
+    sample = labelled.select("doc_id", "text").join(F.broadcast(_chosen(labelled)), "doc_id")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
