@@ -175,10 +175,12 @@ def one_json_value(text: Column) -> Column:
     """The JSON value that makes up the whole text; null if anything else stands before or after it.
 
     The parser stops after the first value, so the text is parsed as the first
-    of two elements, and anything that follows it breaks or lengthens the array.
+    of two elements. The second is a hash of the text: a text that closes the
+    array early can't have its own hash there.
     """
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
-    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+    mark = F.xxhash64(text)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))), "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & (F.try_variant_get(F.get(pair, F.lit(1)), "$", "long") == mark), F.get(pair, F.lit(0)))
 
 
 def conform_values(df: DataFrame, keep: list | None = None) -> DataFrame:
@@ -235,30 +237,49 @@ def explode_alerts(readings: DataFrame, keys: tuple[str, ...] = ("partition", "o
     ).select(*keys, F.col("pos").cast("int").alias("pos"), "device_id", "event_time", "alert")
 
 
-def dump_readings(dumps: DataFrame) -> DataFrame:
-    """Readings of pretty-printed dump files, plus ``valid`` and ``reasons``.
+def dump_elements(dumps: DataFrame) -> DataFrame:
+    """Elements of pretty-printed dump files as VARIANTs ``_e`` with their 0-based ``pos``.
 
-    Each ``body`` is one JSON array; a body that is not a valid JSON array
-    gives no rows. ``pos`` is the element's 0-based index.
+    Each ``body`` is one JSON array. Its elements are parsed one by one, each
+    into a value of its own, so only an element's size is limited and not the
+    file's. A file without elements gives one row with a null ``pos``;
+    ``whole`` tells whether its body is a valid array and nothing else.
     """
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    elements = dumps.select("path", F.posexplode(arr).alias("pos", "_e"))
-    conformed = conform_objects(elements, F.col("_e"), ["path", F.col("pos").cast("int").alias("pos")])
+    # As in one_json_value, a last element with the body's hash shows that the array ends where the body does.
+    mark, after = F.xxhash64("body"), F.substring_index("body", "]", -1)
+    opened = F.when(F.trim(after, F.lit(" \t\r\n")) == "", F.substr("body", F.lit(1), F.length("body") - F.length(after) - 1))
+    marked = lambda comma: F.from_json(
+        F.concat(opened, F.lit(comma), mark.cast("string"), F.lit("]")), "array<variant>",
+        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    # Without the comma only an empty array is valid, which then holds nothing but the mark.
+    empty = F.when(F.size(marked("")) == 1, marked(""))
+    parsed = dumps.select("path", mark.alias("_mark"), F.coalesce(marked(","), empty).alias("_all"))
+    whole = F.coalesce(F.try_variant_get(F.try_element_at("_all", F.lit(-1)), "$", "long") == F.col("_mark"), F.lit(False))
+    judged = parsed.select("path", "_all", whole.alias("whole"))
+    elements = F.when(F.col("whole") & (F.size("_all") > 1), F.slice("_all", F.lit(1), F.size("_all") - 1))
+    return judged.select("path", "whole", elements.alias("_all")).select("path", "whole", F.posexplode_outer("_all").alias("pos", "_e"))
+
+
+def conform_dumps(dumps: DataFrame) -> DataFrame:
+    """Readings of dump files with ``valid`` and ``reasons``, and the rows with a null ``pos`` of :func:`dump_elements`."""
+    conformed = conform_objects(dump_elements(dumps), F.col("_e"), ["path", F.col("pos").cast("int").alias("pos"), "whole"])
     # An element that is not an object has no fields; it is judged on them like any other reading.
     return conformed.withColumn("reasons", F.when(F.col("parseable"), F.col("reasons")).otherwise(
         F.array(*[F.lit(r) for r in ("no_device", "no_time", "unknown_status")])
     )).withColumn("valid", F.size("reasons") == 0)
 
 
-def invalid_dump_files(dumps: DataFrame) -> DataFrame:
-    """Dump files whose body is not a valid JSON array."""
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
-    return dumps.filter(arr.isNull()).select("path", F.length("body").alias("chars"))
+def dump_readings(dumps: DataFrame) -> DataFrame:
+    """Readings of pretty-printed dump files, plus ``valid`` and ``reasons``.
+
+    A body that is not a valid JSON array gives no rows.
+    """
+    return conform_dumps(dumps).filter("pos is not null")
 
 
-def normalize_dumps(dumps: DataFrame) -> DataFrame:
-    """Canonical readings of history dump files, one per array element."""
-    return dump_readings(dumps).select(*DUMP_COLUMNS)
+def invalid_dump_files(conformed: DataFrame) -> DataFrame:
+    """Dump files, as :func:`conform_dumps` gives them, whose body is not a valid JSON array."""
+    return conformed.filter("pos is null and not whole").select("path")
 
 
 def normalize_bulk_lines(lines: DataFrame) -> DataFrame:
@@ -267,17 +288,12 @@ def normalize_bulk_lines(lines: DataFrame) -> DataFrame:
     return keep_rows(conformed, "parseable", ["path", "line_no", *READING])
 
 
-def fixed_parse(text: Column) -> list[Column]:
-    """The fixed ten-field parse of a message value, as the ingest jobs apply it.
+def fixed_parse_messages(messages: DataFrame) -> DataFrame:
+    """The fixed ten-field parse of every message value, as the ingest jobs apply it.
 
     Fields are read as declared: strings as they are, measures as 32-bit
     floats from JSON numbers (a quoted number gives null), ``alerts`` as JSON
-    text. A value that is not a JSON object gives all nulls.
+    text. A value that is not a JSON object gives all nulls. Each value is
+    parsed once, into a struct whose fields are then taken out.
     """
-    parsed = F.from_json(text, FIXED_PARSE)
-    return [parsed.getField(f.name).alias(f.name) for f in FIXED_PARSE.fields]
-
-
-def fixed_parse_messages(messages: DataFrame) -> DataFrame:
-    """The ten fixed fields of every message value."""
-    return messages.select(*fixed_parse(F.col("value").cast("string")))
+    return messages.select(F.from_json(F.col("value").cast("string"), FIXED_PARSE).alias("_r")).select("_r.*")

@@ -9,6 +9,7 @@ from gridpulse.operators import analytics, combine, conform, formats, sequences
 from gridpulse.plans.common import log, messages, valid_topic
 from gridpulse.session import run_folder
 from gridpulse.sinks.files import append_parquet
+from gridpulse.sinks.topic import outgoing_messages, publish
 from gridpulse.schema import MEASURES
 
 
@@ -143,13 +144,13 @@ def topic_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def republish_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages to publish: key the canonical device id, value the reading as JSON.
+    """Publish every valid reading as a JSON message keyed by its device id; returns the messages of the output topic.
 
-    :func:`gridpulse.sinks.topic.publish` sends these rows to a Kafka topic.
+    The output topic is a folder of landed messages; with format ``kafka`` the same writer sends to a broker.
     """
-    from gridpulse.sinks.topic import outgoing_messages
-
-    return outgoing_messages(valid_topic(spark, folder))
+    topic = run_folder(spark, "readings-topic")
+    publish(outgoing_messages(valid_topic(spark, folder)), "parquet", {"path": topic})
+    return spark.read.parquet(topic).select("key", "value")
 
 
 def archive_reparse(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,3 +87,9 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))

@@ -77,10 +77,10 @@ def landed_message_stream(
     return reader.parquet(folder)
 
 
-def landed_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int) -> DataFrame:
+def landed_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a landed table, stored as one Parquet file or as a folder of part files.
 
-    A backlog arrives in batches of at most ``max_files_per_trigger`` files.
+    A backlog arrives in batches of at most ``max_files_per_trigger`` files, or in one batch.
     """
     # A file source takes a plain path for a folder; as a pattern it may also name a single file.
     return landed_message_stream(spark, f"{path[:-1]}[{path[-1]}]", "*.parquet", max_files_per_trigger)

@@ -10,6 +10,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("gridpulse-tests")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

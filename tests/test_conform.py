@@ -1,8 +1,8 @@
 import math
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Row
 
 from gridpulse.operators import conform
 from gridpulse.schema import MESSAGE_ENVELOPE
@@ -36,6 +36,12 @@ ODD_VALUES = [
     None,
     "[1,2]",
     '"text"',
+    # An object with something after it that closes an array, or follows one.
+    '{"device_id":"bess1"},1]',
+    '{"device_id":"bess1"},{"device_id":"bess2"}]',
+    '{"device_id":"bess1"},"end"]',
+    '{"device_id":"bess1"} x',
+    '{"device_id":"bess1"},1',
 ]
 
 
@@ -71,7 +77,7 @@ def test_specific_odd_values(spark):
     assert rows[3].event_time is None
     assert rows[4].device_id is None and rows[4].status is None and rows[4].alerts == []
     assert rows[5].alerts == ["low_voltage"]
-    for i in (6, 7, 8, 9, 10):
+    for i in range(6, len(ODD_VALUES)):
         assert rows[i].reasons == ["corrupt"]
 
 
@@ -125,7 +131,27 @@ def test_dump_files(spark):
     assert [(r.path, r.pos, r.device_id) for r in rows] == [("a.json", 0, "bess1"), ("a.json", 1, "bess2")]
     assert rows[0].temperature is None and rows[0].reasons == ["unknown_status"]
     assert rows[1].reasons == ["out_of_range"]
-    assert [r.path for r in conform.invalid_dump_files(dumps).collect()] == ["b.json"]
+    assert [r.path for r in conform.invalid_dump_files(conform.conform_dumps(dumps)).collect()] == ["b.json"]
+
+
+def test_dump_bodies_that_are_no_array_or_more_than_one(spark):
+    good = {"a": '[{"device_id":"bess1"}, null, 3]\r\n ', "b": " [ ] ", "c": '["]"]'}
+    bad = {"d": '[{"device_id":"bess1"}] x', "e": '[{"device_id":"bess1"}],[2]', "f": "[1]]", "g": "[1,]", "h": "{}", "i": "", "j": None, "k": "[1,2", "l": "[NaN]", "m": "]", "n": "[1] [2]"}
+    dumps = spark.createDataFrame(list({**good, **bad}.items()), "path string, body string")
+    conformed = conform.conform_dumps(dumps)
+    assert sorted((r.path, r.pos) for r in conform.dump_readings(dumps).collect()) == [("a", 0), ("a", 1), ("a", 2), ("c", 0)]
+    assert {r.path for r in conform.invalid_dump_files(conformed).collect()} == set(bad)
+
+
+def test_dump_file_larger_than_any_single_json_value(spark, scratch):
+    # Made-up readings, 140 MB in one array.
+    reading = '{"device_id":"bess-1","timestamp":"2024-01-01T00:00:00.000Z","voltage":370,"pad":"%s"}' % ("x" * 9_920)
+    body = "[" + ",\n".join([reading] * 14_000) + "]"
+    assert len(body) > 140_000_000
+    pq.write_table(pa.table({"path": ["big.json"], "body": [body]}), f"{scratch}/dumps.parquet")
+    conformed = conform.conform_dumps(spark.read.parquet(f"{scratch}/dumps.parquet"))
+    got = conformed.groupBy("whole", "device_id", "voltage").count().collect()
+    assert [tuple(r) for r in got] == [(True, "bess1", 370.0, 14_000)]
 
 
 def test_bulk_lines(spark):
@@ -148,6 +174,8 @@ def test_bulk_lines(spark):
 def test_fixed_parse_follows_declared_schema(spark):
     df = messages(spark, ['{"device_id":" b ","voltage":"380.1","temperature":36,"frequency":"Infinity","alerts":["a","a"]}', "[1]", None])
     rows = conform.fixed_parse_messages(df).collect()
+    plan = conform.fixed_parse_messages(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
     assert rows[0].device_id == " b " and rows[0].voltage is None and rows[0].temperature == 36.0
     assert math.isinf(rows[0].frequency) and rows[0].alerts == '["a","a"]'
     assert all(v is None for v in rows[1]) and all(v is None for v in rows[2])
