@@ -76,38 +76,29 @@ def clean_history(history: DataFrame) -> DataFrame:
     return keep_rows(projected, "_keep", list(READING))
 
 
-def history_lookup(
-    history: DataFrame,
-    devices: list[str],
-    start: str,
-    end: str,
-    columns: list[str],
-) -> DataFrame:
-    """Chosen columns of chosen devices in ``[start, end)`` from stored history.
-
-    ``start`` and ``end`` are ISO-8601 instants. The stored ``year``/``month``
-    /``day`` partition columns are restricted to the days the range touches
-    (plus the partition of rows with missing date parts) before anything
-    else, so a partitioned history folder reads only those folders
-    (partition pruning); the exact range is then applied to the cleaned event
-    time. Device ids are compared in canonical spelling.
+def by_day_and_device(readings: DataFrame) -> DataFrame:
+    """Readings with their ``event_date``, laid out for a table partitioned by it.
+
+    Within a day, a file holds a range of devices in order, so that a lookup
+    skips most files and row groups by their statistics. Ranges may end
+    within a device, so a device that sends a large share of all readings is spread over several tasks.
+    """
+    dated = readings.withColumn("event_date", F.to_date("event_time"))
+    return dated.repartitionByRange("event_date", "device_id", "event_time").sortWithinPartitions("event_date", "device_id", "event_time")
+
+
+def history_lookup(readings: DataFrame, devices: list[str], start: str, end: str, columns: list[str]) -> DataFrame:
+    """Chosen columns of chosen devices in ``[start, end)`` from clean readings stored by ``event_date``.
+
+    ``start`` and ``end`` are ISO-8601 instants. Only the folders of the days
+    that the range touches are read, and in them only what may hold the
+    devices. Device ids are compared in canonical spelling.
     """
     first = datetime.fromisoformat(start.replace("Z", "+00:00")).astimezone(timezone.utc)
     last = (datetime.fromisoformat(end.replace("Z", "+00:00")) - timedelta(microseconds=1)).astimezone(timezone.utc)
-    day_texts = []
-    day = first.date()
-    while day <= last.date():
-        day_texts.append((f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}"))
-        day += timedelta(days=1)
-    # Rows whose stored date parts are missing sit in the null partition and
-    # may still fall in the range, so that partition is read too.
-    day_filter = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull()
-    for y, mo, d in day_texts:
-        day_filter = day_filter | ((F.col("year") == y) & (F.col("month") == mo) & (F.col("day") == d))
-    wanted = [canonical_device_id(F.lit(x)) for x in devices]
-    cleaned = clean_history(history.filter(day_filter))
-    return cleaned.filter(
-        F.col("device_id").isin(*wanted)
+    return readings.filter(
+        F.col("event_date").between(F.lit(first.date()), F.lit(last.date()))
+        & F.col("device_id").isin(*[canonical_device_id(F.lit(x)) for x in devices])
         & (F.col("event_time") >= F.lit(start).cast("timestamp"))
         & (F.col("event_time") < F.lit(end).cast("timestamp"))
     ).select("device_id", "event_time", *columns)

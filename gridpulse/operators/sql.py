@@ -24,21 +24,26 @@ def register_history_table(
     location: str,
     database: str = DEFAULT_DATABASE,
     table: str = DEFAULT_TABLE,
+    partitioned: bool = True,
+    version: str = "",
 ) -> DataFrame:
-    """Register a day-partitioned history folder as an external table.
+    """Register stored history as an external table; nothing is copied.
 
-    The folder holds Parquet under ``year=/month=/day=``; partition values are
-    declared as text so ``01`` never becomes ``1``. Every partition folder
-    found is registered. Returns the table.
+    A ``partitioned`` folder holds Parquet under ``year=/month=/day=``;
+    partition values are declared as text so ``01`` never becomes ``1``, and
+    every partition folder found is registered. Otherwise the date parts are
+    columns of the files. ``version`` is kept with the table, to tell later
+    what was registered. Returns the table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_STORED.fields)
     spark.sql(
         f"CREATE TABLE `{database}`.`{table}` ({columns}) USING parquet "
-        f"PARTITIONED BY (year, month, day) LOCATION '{location}'"
+        f"{'PARTITIONED BY (year, month, day) ' if partitioned else ''}LOCATION '{location}' COMMENT '{version}'"
     )
-    spark.catalog.recoverPartitions(f"`{database}`.`{table}`")
+    if partitioned:
+        spark.catalog.recoverPartitions(f"`{database}`.`{table}`")
     return spark.table(f"`{database}`.`{table}`")
 
 

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import conform
-from gridpulse.operators.history import clean_history
-from gridpulse.session import read_table, table_path, use_utc, work_root
+from gridpulse.operators.history import by_day_and_device, clean_history
+from gridpulse.operators.sql import DEFAULT_DATABASE
+from gridpulse.session import content_version, read_table, run_folder, table_path, use_utc, work_root
+from gridpulse.sinks.tables import build_once
 from gridpulse.sources.topic import landed_messages, landed_table_stream
 
 log = logging.getLogger("gridpulse")
@@ -89,8 +91,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def clean_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean history readings, materialised for jobs that read them more than once."""
-    return materialize(clean(spark, folder))
+    """Clean history readings from a table that is built once for each state of the stored history.
+
+    For jobs that read them more than once or need a few columns or devices only. ``event_date`` is its partition.
+    """
+    prepare(spark)
+    name = f"clean_readings_{content_version(spark, table_path(folder, HISTORY))}"
+    build = lambda: by_day_and_device(clean(spark, folder))
+    return build_once(spark, DEFAULT_DATABASE, name, build, run_folder(spark, "clean-readings"), ("event_date",))
 
 
 def valid_topic(spark: SparkSession, folder: str) -> DataFrame:

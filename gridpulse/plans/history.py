@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gridpulse.operators import analytics, formats, models, sequences
 from gridpulse.operators import history as hist
 from gridpulse.operators import sql as sqlops
-from gridpulse.plans.common import clean, clean_once, history, log
-from gridpulse.schema import HISTORY_STORED
-from gridpulse.session import run_folder
-from gridpulse.sinks.files import compact_partitions, new_version_folder, overwrite_parquet, read_parquet
+from gridpulse.plans.common import HISTORY, clean, clean_once, history, log, prepare
+from gridpulse.session import content_version, path_exists, run_folder, table_path, work_root
+from gridpulse.sinks.files import compact_partitions, new_version_folder, overwrite_parquet
+from gridpulse.sinks.tables import table_detail
 
 
 def clean_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def historical_trend(spark: SparkSession, folder: str) -> DataFrame:
 def history_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Voltage, temperature and status of bess7 and bess12 from 2024-02-10 to 2024-02-12."""
     return hist.history_lookup(
-        history(spark, folder),
+        clean_once(spark, folder),
         ["bess7", "bess12"],
         "2024-02-10T00:00:00Z",
         "2024-02-12T00:00:00Z",
@@ -157,7 +157,7 @@ def stringify_result(spark: SparkSession, folder: str) -> DataFrame:
 
 def fault_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fault probability of readings from 2024-02-20 on, learned from earlier readings."""
-    readings = clean(spark, folder)
+    readings = clean_once(spark, folder)
     model_path = f"{run_folder(spark, 'fault-model')}/model"
     result = models.train_fault_model(readings, "2024-02-20T00:00:00Z", model_path=model_path)
     log.info("fault model saved to %s; ROC AUC on scored readings %.4f", model_path, result.auc)
@@ -169,23 +169,36 @@ def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.device_profiles(clean(spark, folder), k=4)
 
 
-def land_history(spark: SparkSession, folder: str) -> str:
-    """Land stored history as Parquet partitioned by year, month and day; returns the folder."""
+def history_table(spark: SparkSession, folder: str, by_day: bool = False) -> DataFrame:
+    """Stored history as table bessdatadb.bess.
+
+    It is registered where it is, without a copy. With ``by_day`` the table
+    has day partitions, so the files are landed under such folders first,
+    unless the table has them already for the history as it is now.
+    """
+    source = table_path(folder, HISTORY)
+    prepare(spark)
+    version, table = content_version(spark, source), f"{sqlops.DEFAULT_DATABASE}.{sqlops.DEFAULT_TABLE}"
+    landed = f"{version} by day"
+    known, location = table_detail(spark, table, "Comment"), table_detail(spark, table, "Location")
+    if known in ((landed,) if by_day else (landed, version)) and path_exists(spark, location):
+        return spark.table(table)
+    if not by_day:
+        return sqlops.register_history_table(spark, source, partitioned=False, version=version)
     out = run_folder(spark, "history")
     overwrite_parquet(history(spark, folder), out, ["year", "month", "day"])
-    return out
+    return sqlops.register_history_table(spark, out, version=landed)
 
 
 def catalog_history_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Register landed history as table bessdatadb.bess; rows per registered partition."""
-    location = land_history(spark, folder)
-    table = sqlops.register_history_table(spark, location)
+    """Register history as table bessdatadb.bess with its day partitions; rows per registered partition."""
+    table = history_table(spark, folder, by_day=True)
     return table.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def default_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any ten rows of the history table: the ad-hoc handler's answer to no query."""
-    sqlops.register_history_table(spark, land_history(spark, folder))
+    history_table(spark, folder)
     return sqlops.adhoc_sql(spark, None)
 
 
@@ -199,7 +212,7 @@ GROUP BY status, year, month, day
 
 def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A caller's SQL over the history table in its default database."""
-    sqlops.register_history_table(spark, land_history(spark, folder))
+    history_table(spark, folder)
     return sqlops.adhoc_sql(spark, ADHOC_EXAMPLE)
 
 
@@ -212,16 +225,14 @@ def cached_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite landed history into a few files per day and switch the table to it.
+    """Rewrite the history table into a few files per day and switch the table to it.
 
     The compacted copy goes to a new folder; the catalog table then points
     at it in one metadata change, so readers see the old or the new version,
     never a partial one.
     """
-    location = land_history(spark, folder)
-    sqlops.register_history_table(spark, location)
-    source = read_parquet(spark, location, HISTORY_STORED)
-    target = new_version_folder(location.rsplit("/", 1)[0], "history-compacted")
+    source = history_table(spark, folder, by_day=True)
+    target = new_version_folder(work_root(spark), "history-compacted")
     compact_partitions(source, target, ["year", "month", "day"], rows_per_file=1_000_000)
     spark.sql(f"ALTER TABLE bessdatadb.bess SET LOCATION '{target}'")
     spark.catalog.recoverPartitions("bessdatadb.bess")

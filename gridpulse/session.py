@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -89,6 +90,13 @@ def read_table(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(table_path(folder, name))
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """A short name for the files of a table as they are now, by their paths, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.lower(F.hex(F.coalesce(mark, F.lit(0))))).first()[0]
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path pattern, on any file system that Spark reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -1,3 +1,4 @@
+import glob
 import math
 from collections import Counter
 from datetime import datetime
@@ -5,7 +6,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from gridpulse.operators.history import clean_history, history_lookup
+from gridpulse.operators.history import by_day_and_device, clean_history, history_lookup
 from gridpulse.schema import HISTORY_STORED
 from tests import brute
 
@@ -62,20 +63,28 @@ def test_clean_history_rules(spark):
     assert nine.voltage == 361.87 and nine.alerts == ["low_voltage", "low_voltage"]
 
 
-def test_history_lookup_prunes_to_range(spark, scratch):
-    rows = [
-        stored("BESS-12", "2024-02-10T00:00:00.000Z", t=31.0),
-        stored("bess12", "2024-02-11T23:59:59.999Z"),
-        stored("bess12", "2024-02-12T00:00:00.000Z"),
-        stored("bess13", "2024-02-10T05:00:00.000Z"),
-        stored("bess7", "2024-02-09T23:59:59.999Z"),
-        stored("bess7", "2024-02-11T08:00:00.000Z")[:10] + (None, "02", "11"),
-    ]
-    history_rows(spark, rows).write.partitionBy("year", "month", "day").parquet(f"{scratch}/h")
-    landed = spark.read.schema(HISTORY_STORED).parquet(f"{scratch}/h")
-    df = history_lookup(landed, ["bess7", "bess12"], "2024-02-10T00:00:00Z", "2024-02-12T00:00:00Z", ["voltage", "temperature", "status"])
-    got = sorted((r.device_id, str(r.event_time)) for r in df.collect())
-    assert got == [("bess12", "2024-02-10 00:00:00"), ("bess12", "2024-02-11 23:59:59.999000"), ("bess7", "2024-02-11 08:00:00")]
-    assert df.columns == ["device_id", "event_time", "voltage", "temperature", "status"]
+@pytest.fixture()
+def many_ranges(spark):
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for values in (settings, before):
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        if values is settings:
+            yield
+
+
+def test_history_lookup_skips_days_and_devices(spark, scratch, many_ranges):
+    days = [f"2024-02-{d:02d}T{h:02d}:00:00.000Z" for d in (9, 10, 11, 12) for h in (0, 8, 23)]
+    rows = [stored(f"BESS-{n}", at) for n in range(1, 41) for at in days]
+    by_day_and_device(clean_history(history_rows(spark, rows))).write.partitionBy("event_date").parquet(f"{scratch}/h")
+    df = history_lookup(spark.read.parquet(f"{scratch}/h"), ["bess7", "BESS-12"], "2024-02-10T08:00:00Z", "2024-02-12T00:00:00Z", ["voltage", "status"])
+    want = [(d, f"2024-02-{day} {h}:00:00") for d in ("bess12", "bess7") for day, h in (("10", "08"), ("10", "23"), ("11", "00"), ("11", "08"), ("11", "23"))]
+    assert sorted((r.device_id, str(r.event_time)) for r in df.collect()) == want
+    assert df.columns == ["device_id", "event_time", "voltage", "status"]
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "Exchange" not in plan and "event_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "In(device_id, [bess12,bess7])" in plan
+    # Of the files of a day, only some may hold a device by their statistics.
+    files = [pq.ParquetFile(f).metadata.row_group(0).column(0).statistics for f in glob.glob(f"{scratch}/h/event_date=*/*.parquet")]
+    assert 4 <= sum(s.min <= "bess7" <= s.max for s in files) < len(files)

@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.operators import analytics, conform
 from gridpulse.plans import history, inspection, sources, streams, topic
-from gridpulse.plans.common import messages, valid_topic
+from gridpulse.plans.common import clean, clean_once, messages, valid_topic
+from gridpulse.sinks.tables import table_detail
 
 
 def rows(df, cols=None):
@@ -79,11 +81,39 @@ def test_catalog_compaction_and_preview(spark, small):
     assert rows(nan_safe(history.history_compaction(spark, small))) == rows(nan_safe(stored))
 
 
-def test_merge_and_backfill_reruns(spark, small):
-    merged = sources.history_merge_upsert(spark, small)
-    assert merged.count() == merged.select("device_id", "event_time").distinct().count()
+def test_preview_copies_nothing(spark, small):
+    spark.sql("DROP TABLE IF EXISTS bessdatadb.bess")
+    assert history.default_preview(spark, small).count() == 10
+    assert table_detail(spark, "bessdatadb.bess", "Location").endswith(f"{small}/bess_history.parquet")
+    history.catalog_history_table(spark, small)
+    landed = table_detail(spark, "bessdatadb.bess", "Location")
+    assert history.adhoc_sql(spark, small).count() > 0 and history.catalog_history_table(spark, small).count() > 0
+    assert table_detail(spark, "bessdatadb.bess", "Location") == landed
+
+
+def test_merge_replaces_the_table_it_reads(spark, small):
+    first = sources.history_merge_upsert(spark, small)
+    was = rows(first)
+    second = sources.history_merge_upsert(spark, small)
+    assert max(was.values()) == 1 and rows(second) == was and {k[2] for k in was} == {"topic", "history"}
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert rows(first) == was  # what was read before the switch stays readable
+
+
+def test_second_backfill_appends_nothing(spark, small):
     appended = sources.dump_backfill(spark, small)
-    assert appended.count() == appended.select("device_id", "event_time").distinct().count()
+    was, files = rows(appended), set(appended.inputFiles())
+    keys = rows(clean(spark, small), ["device_id", "event_time"])
+    assert was and not any(k[:2] in keys for k in was) and len({k[:2] for k in was}) == sum(was.values())
+    again = sources.dump_backfill(spark, small)
+    assert rows(again) == was
+    assert all(pq.ParquetFile(f.removeprefix("file://")).metadata.num_rows == 0 for f in set(again.inputFiles()) - files)
+
+
+def test_clean_readings_are_stored_once(spark, small):
+    first = clean_once(spark, small)
+    assert rows(first.drop("event_date")) == rows(clean(spark, small))
+    assert set(clean_once(spark, small).inputFiles()) == set(first.inputFiles())
 
 
 def test_export_and_red_counts(spark, small):
