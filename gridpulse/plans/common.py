@@ -38,13 +38,8 @@ def spread(df: DataFrame) -> DataFrame:
     raw rows are shuffled round-robin over that many tasks first; a source
     that already has enough splits is left as it is.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the context (Spark Connect) keep the source as it is.
-        return df
-    return df.repartition(target) if splits < target else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,17 +48,19 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(landed_messages(spark, table_path(folder, MESSAGES)))
 
 
-def message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, parsed: bool = True) -> DataFrame:
     """The topic's messages as a stream, from the earliest landed message.
 
-    The table may be one file or a folder of part files. A single file is read
-    in one task; the round-robin repartition spreads each micro-batch over the cores before
-    parsing. A Kafka source gets the same effect without a shuffle from its
+    The table may be one file or a folder of part files. If the job parses
+    messages and the table has fewer splits than the cluster has cores, each
+    micro-batch is spread over the cores first, as in :func:`spread`. A Kafka source gets the same effect without a shuffle from its
     ``minPartitions`` option (see :func:`gridpulse.sources.topic.kafka_options`).
     """
     prepare(spark)
-    stream = landed_table_stream(spark, table_path(folder, MESSAGES), FILES_PER_BATCH)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    path, target = table_path(folder, MESSAGES), spark.sparkContext.defaultParallelism
+    stream = landed_table_stream(spark, path, FILES_PER_BATCH)
+    few = parsed and landed_messages(spark, path).rdd.getNumPartitions() < target
+    return stream.repartition(target) if few else stream
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import analytics, combine, conform, formats, sequences
-from gridpulse.plans.common import log, messages, valid_topic
-from gridpulse.session import run_folder
+from gridpulse.plans.common import MESSAGES, log, messages, prepare, valid_topic
+from gridpulse.session import run_folder, table_path
 from gridpulse.sinks.files import append_parquet
 from gridpulse.sinks.topic import outgoing_messages, publish
 from gridpulse.schema import MEASURES
+from gridpulse.sources.topic import landed_messages
 
 
 def normalize_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +127,8 @@ def describe_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_parsed_row(spark: SparkSession, folder: str) -> DataFrame:
     """One message under the fixed ten-field parse, from a bounded read."""
-    return conform.fixed_parse_messages(messages(spark, folder)).limit(1)
+    prepare(spark)
+    return conform.fixed_parse_messages(landed_messages(spark, table_path(folder, MESSAGES)).limit(1))
 
 
 def topic_backfill(spark: SparkSession, folder: str) -> DataFrame:
