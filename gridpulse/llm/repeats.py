@@ -104,9 +104,11 @@ def _sharded(batch: int, hashes: np.ndarray, shards: int, width: int) -> pa.Tabl
 def _answers(hashes: np.ndarray, shards: int, notes: pa.Table, base: int) -> np.ndarray:
     """The shards' bits for the hashes that a batch sent them; their notes are numbered from ``base`` on."""
     shard, out = (hashes % U64(shards)).astype(np.int64), np.zeros(len(hashes), bool)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     for number, bits in zip(notes.column("shard").to_pylist(), notes.column("data")):
         if 0 <= number - base < shards:
-            where = np.flatnonzero(shard == number - base)
+            where = order[cuts[number - base] : cuts[number - base + 1]]
             out[where] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=len(where)).astype(bool)
     return out
 
