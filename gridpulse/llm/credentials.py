@@ -21,6 +21,23 @@ PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24
 MAX_SAMPLES = 20_000  # labelled strings of each kind that one fit reads at most
 LEAST_RATIO = 0.5  # mean log-likelihood ratio per character step from which a string counts as random
 CODES = 128  # characters are ASCII
+BLOCK = 256  # matches that are put together at a time
+PHRASE = r"([A-Za-z]{2,}(?:\x20[A-Za-z]{2,}){2,4})"  # words that make up an ordinary path or slug
+
+
+def _fold(items: Column, start: Column, join) -> Column:
+    """Aggregate an array block by block: ``join`` takes the result so far and the next :data:`BLOCK` items.
+
+    Every step that adds to an array or text copies it. Within a block that is
+    short, and the whole is copied once for each block only, so texts with many thousand
+    matches don't take the square of their number.
+    """
+    def over(items: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(items) / BLOCK).cast("int") - 1, F.lit(0))
+        return F.aggregate(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK)), start, join)
+
+    # As the variable of a function, the array is computed once and not for each block.
+    return F.get(F.transform(F.array(items), over), F.lit(0))
 
 
 def _steps(text: Column) -> Column:
@@ -47,13 +64,19 @@ def fit_randomness(samples: DataFrame) -> Column:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Training strings from the documents themselves: values of known formats, digests in Base64, and long plain words."""
-    chosen = lambda df, random: df.select("value", F.lit(random).alias("random")).orderBy(F.xxhash64("value"), "value").limit(MAX_SAMPLES)
+    """Training strings from the documents themselves: values of known formats and digests in Base64, long plain words and paths, slugs and numbered names made of plain words.
+
+    Each string counts once, however often the documents have it.
+    """
+    chosen = lambda df, random: df.select("value", F.lit(random).alias("random")).distinct().orderBy(F.xxhash64("value"), "value").limit(MAX_SAMPLES)
     hits = docs.filter(F.col("text").rlike(f"{PATTERNS['access']}|{PATTERNS['hex']}"))
     known = hits.select(F.explode(F.regexp_extract_all("text", F.lit(f"({PATTERNS['access']}|{PATTERNS['hex']})"))).alias("value"))
     digests = docs.select(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))).alias("value"))
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z_-]{12,})"))).alias("value"))
-    return chosen(known, True).union(chosen(digests, True)).union(chosen(words, False))
+    phrases = docs.select(F.explode(F.regexp_extract_all("text", F.lit(PHRASE))).alias("phrase"), F.xxhash64("phrase").alias("drawn"))
+    joined = F.translate("phrase", " ", "/"), F.translate("phrase", " ", "-"), F.translate(F.initcap("phrase"), " ", ""), F.concat(F.translate("phrase", " ", "_"), F.lit("_"), F.pmod("drawn", F.lit(1000)))
+    names = phrases.select(F.get(F.array(*joined), F.pmod("drawn", F.lit(len(joined))).cast("int")).alias("value"))
+    return chosen(known, True).union(chosen(digests, True)).union(chosen(words, False)).union(chosen(names, False))
 
 
 def _spans(text: Column, kind: str) -> Column:
@@ -71,7 +94,11 @@ def _spans(text: Column, kind: str) -> Column:
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     hits = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("0"), found.alias("1"), value.alias("2"))
-    spans = F.aggregate(hits, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
+    def join(done: Column, block: Column) -> Column:
+        more = F.aggregate(block, F.struct(done["at"].alias("at"), empty.alias("spans")), add)
+        return F.struct(more["at"].alias("at"), F.concat(done["spans"], more["spans"]).alias("spans"))
+
+    spans = _fold(hits, F.struct(F.lit(0).alias("at"), empty.alias("spans")), join)["spans"]
     return F.when(text.rlike(PATTERNS[kind]), spans).otherwise(empty)
 
 
@@ -104,9 +131,16 @@ def span_list(spans: Column) -> Column:
 def redact(text: Column, spans: Column, mark: str = "[credential]") -> Column:
     """The text with every span (sorted by start, overlaps allowed) replaced by ``mark``."""
     def step(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        plain = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.when(new, F.concat(done["out"], plain, F.lit(mark))).otherwise(done["out"]).alias("out"))
-
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step)
+        at = F.greatest(done["at"], s["stop"])
+        plain = F.substr(done["rest"], F.lit(1), F.greatest(s["start"] - done["at"], F.lit(0)))
+        out = F.when(s["start"] >= done["at"], F.concat(done["out"], plain, F.lit(mark))).otherwise(done["out"])
+        return F.struct(at.alias("at"), out.alias("out"), F.substr(done["rest"], at - done["at"] + 1, F.length(done["rest"])).alias("rest"))
+
+    def join(done: Column, block: Column) -> Column:
+        covered = F.greatest(F.array_max(F.transform(block, lambda s: s["stop"])) - done["at"], F.lit(0))
+        begun = F.struct(done["at"].alias("at"), F.lit("").alias("out"), F.substr(text, done["at"] + 1, covered).alias("rest"))
+        more = F.aggregate(block, begun, step)
+        return F.struct(more["at"].alias("at"), F.concat(done["out"], more["out"]).alias("out"))
+
+    done = _fold(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), join)
     return F.when(F.size(spans) > 0, F.concat(done["out"], F.substr(text, done["at"] + 1, F.length(text)))).otherwise(text)
