@@ -123,10 +123,18 @@ def mix_sources(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFram
 def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The documents as often and as far as the mix takes them, with the same columns.
 
-    A document that the mix takes only in part keeps its first words.
+    A document that the mix takes only in part keeps its first words. Columns
+    may have any names.
     """
+    columns, docs = docs.columns, docs.select("doc_id", "text", F.struct("*").alias("row"))
     taken = pieces.groupBy("doc_id", "round").agg(F.max(F.col("first_word") + F.col("words")).alias("_words")).select(F.col("doc_id").alias("_id"), "_words")
     parts = F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD})"))
     cut = F.when(F.col("_words") < word_count(F.col("text")), F.array_join(F.slice(parts, 1, F.col("_words").cast("int")), "")).otherwise(F.col("text"))
     mixed = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("text", cut)
-    return mixed.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    return with_text(mixed, columns)
+
+
+def with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Documents packed in a struct ``row``, with a new ``text`` and the length that belongs to it."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return docs.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in columns])
