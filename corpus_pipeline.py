@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder of tables) and works on what the stage
-before it kept. All but the last return documents with the columns they got.
+before it kept. All but the last return documents with the columns they got,
+whatever their names. A null text counts as empty and an empty table gives an
+empty result. Ids identify documents: rows with the same id are kept or
+dropped together. The mix decides how often and how far documents are taken,
+not their order, which packing sets anew.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm import jobs
 from gridpulse.llm.credentials import find_credentials, fit_randomness, labelled_strings, redact
-from gridpulse.llm.mixing import mix_sources, mixed_documents, source_targets, word_count
+from gridpulse.llm.mixing import mix_sources, mixed_documents, source_targets, with_text, word_count
 from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.packing import pack_documents
 from gridpulse.llm.storage import documents, stored
@@ -20,8 +24,7 @@ from gridpulse.llm.toxicity import toxicity_score
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    score = toxicity_score(F.col("text"), jobs.toxicity_model(spark, docs, folder))
-    return docs.withColumn("_score", score).filter(F.col("_score") < jobs.TOXIC).drop("_score")
+    return docs.filter(toxicity_score(F.col("text"), jobs.toxicity_model(spark, docs, folder)) < jobs.TOXIC)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,9 +35,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every credential in their texts replaced by a mark."""
-    found = find_credentials(docs, fit_randomness(labelled_strings(docs)))
-    return found.withColumn("text", redact(F.col("text"), F.col("credentials"))).select(
-        *[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
+    found = find_credentials(docs.select("text", F.struct("*").alias("row")), fit_randomness(labelled_strings(docs)))
+    return with_text(found.withColumn("text", redact(F.col("text"), F.col("credentials"))), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
