@@ -29,6 +29,8 @@ MATCH_BYTES, ANCHOR_BYTES = 50, 25
 REACH = MATCH_BYTES - ANCHOR_BYTES + 1  # anchor positions within one match
 ANCHOR_WIDTH, SUFFIX_WIDTH = 4, 7  # bytes of a hash that are exchanged; anchors only select what to look at
 BATCH_BYTES, SHARD_BYTES = 4 << 20, 16 << 20  # text per batch and per shard of the index
+ROW_BYTES = 64  # what a document counts beside its text, so that a batch also has few empty ones
+COPY_PARTS = 32  # tasks that share the copies of one text
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -83,33 +85,51 @@ def _packed(hashes: np.ndarray, width: int) -> bytes:
     return (hashes >> U64(64 - 8 * width)).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def _unpacked(data: pa.Scalar, width: int) -> np.ndarray:
-    part = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, width)
+def _unpacked(data: pa.Buffer | bytes, width: int) -> np.ndarray:
+    part = np.frombuffer(data, np.uint8).reshape(-1, width)
     return np.hstack((part, np.zeros((len(part), 8 - width), np.uint8))).view(U64).ravel()
 
 
+def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts hashes of one shard together, the shards that have any, and how many each has."""
+    shard = (hashes % U64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    used, sizes = np.unique(shard, return_counts=True)
+    return order, used, sizes
+
+
+def _cut_up(data: bytes, ends: np.ndarray) -> pa.Array:
+    """Binary values that lie end to end in ``data``."""
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _bit_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where bits stand if each group of them begins with a new byte, and where the groups' bytes end."""
+    ends = np.cumsum(-(-sizes // 8))
+    skipped = 8 * np.concatenate(([0], ends[:-1])) - (np.cumsum(sizes) - sizes) if len(sizes) else sizes
+    return np.arange(sizes.sum()) + np.repeat(skipped, sizes), ends
+
+
 def _sharded(batch: int, hashes: np.ndarray, shards: int, width: int) -> pa.Table:
-    """Sorted distinct hashes of a batch, as one row per shard of the index.
+    """Sorted distinct hashes of a batch, as one row for each shard of the index that gets any.
 
     The shard follows from the whole hash, so the shard and the bytes kept
     tell more than those bytes alone.
     """
-    shard = (hashes % U64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    rows = [(s, _packed(hashes[order[a:b]], width)) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.table({"batch": pa.array([batch] * len(rows), pa.int64()), "shard": pa.array([s for s, _ in rows], pa.int64()), "data": pa.array([d for _, d in rows], pa.binary())})
+    order, used, sizes = _by_shard(hashes, shards)
+    data = _cut_up(_packed(hashes[order], width), np.cumsum(sizes) * width)
+    return pa.table({"batch": pa.array(np.full(len(used), batch)), "shard": pa.array(used), "data": data})
 
 
 def _answers(hashes: np.ndarray, shards: int, notes: pa.Table, base: int) -> np.ndarray:
     """The shards' bits for the hashes that a batch sent them; their notes are numbered from ``base`` on."""
-    shard, out = (hashes % U64(shards)).astype(np.int64), np.zeros(len(hashes), bool)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    for number, bits in zip(notes.column("shard").to_pylist(), notes.column("data")):
-        if 0 <= number - base < shards:
-            where = order[cuts[number - base] : cuts[number - base + 1]]
-            out[where] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=len(where)).astype(bool)
+    order, _, sizes = _by_shard(hashes, shards)
+    number = notes.column("shard").to_numpy() - base
+    mine = np.flatnonzero((number >= 0) & (number < shards))
+    data = b"".join(notes.column("data").take(pa.array(mine[np.argsort(number[mine])])).to_pylist())
+    out = np.zeros(len(hashes), bool)
+    out[order] = np.unpackbits(np.frombuffer(data, np.uint8))[_bit_places(sizes)[0]]
     return out
 
 
@@ -137,23 +157,24 @@ class Levels:
 def batch_begins(docs: DataFrame, most: int) -> tuple[np.ndarray, int]:
     """The smallest id of each batch of about ``most`` bytes or one long document, and the bytes of all texts."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """First id and bytes of short stretches of rows sorted by id."""
+        """First id, bytes and weight of short stretches of rows sorted by id."""
         for batch in batches:
             if len(batch):
                 ids, sizes = (column.to_numpy() for column in batch.columns)
-                number = (np.cumsum(sizes) - sizes) // max(1, most // 8)
+                weights = sizes + ROW_BYTES
+                number = (np.cumsum(weights) - weights) // max(1, most // 8)
                 at = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(np.add.reduceat(sizes, at))], ["begin", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(np.add.reduceat(sizes, at)), pa.array(np.add.reduceat(weights, at))], ["begin", "size", "weight"])
 
     sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("size"))
-    found = sizes.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pieces, "begin long, size long").collect()
+    found = sizes.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pieces, "begin long, size long, weight long").collect()
     begins, filled = [], 0
-    for begin, size in sorted(found):
-        if not begins or filled + size > most:
+    for begin, _, weight in sorted(found):
+        if not begins or filled + weight > most:
             begins.append(begin)
             filled = 0
-        filled += size
-    return np.array(begins, np.int64), sum(size for _, size in found)
+        filled += weight
+    return np.array(begins, np.int64), sum(size for _, size, _ in found)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -182,17 +203,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def shared_anchors(table: pa.Table) -> pa.Table:
         """Back to each batch: one bit for each of its anchors, set if another batch has it too."""
-        parts = [_unpacked(d, ANCHOR_WIDTH) for d in table.column("data")]
-        keys = np.sort(np.concatenate(parts))
+        parts = table.column("data").to_pylist()
+        sent = _unpacked(b"".join(parts), ANCHOR_WIDTH)
+        keys = np.sort(sent)
         twice = distinct(keys[1:][keys[1:] == keys[:-1]])
-        return table.set_column(2, "data", pa.array([np.packbits(_member(twice, p)).tobytes() for p in parts], pa.binary()))
+        places, ends = _bit_places(np.array([len(p) // ANCHOR_WIDTH for p in parts]))
+        bits = np.zeros(8 * ends[-1], bool)
+        bits[places] = _member(twice, sent)
+        return table.set_column(2, "data", _cut_up(np.packbits(bits).tobytes(), ends))
 
     def earlier(table: pa.Table) -> pa.Table:
         """Back to each batch: one bit for each of its suffixes, set if an earlier batch has it."""
         order = np.argsort(table.column("batch").to_numpy())
         family, bits = Levels(), [b""] * len(order)
         for i in order:
-            hashes = _unpacked(table.column("data")[int(i)], SUFFIX_WIDTH)
+            hashes = _unpacked(table.column("data")[int(i)].as_buffer(), SUFFIX_WIDTH)
             found = family.scan(hashes)
             family.add(hashes[~found])
             bits[i] = np.packbits(found).tobytes()
@@ -203,7 +228,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         table = table.sort_by("doc_id")
         ids = table.column("doc_id").to_numpy()
         kind = notes.column("shard").to_numpy()
-        copied = [_unpacked(notes.column("data")[int(i)], 8).view(np.int64) for i in np.flatnonzero(kind == COPIES)]
+        copied = [_unpacked(notes.column("data")[int(i)].as_buffer(), 8).view(np.int64) for i in np.flatnonzero(kind == COPIES)]
         copies = np.isin(ids, np.concatenate([np.zeros(0, np.int64), *copied]))
         pieces = [(row, t, Passages(t)) for row, t in chunks(table.column("text"))]
         # Anchors also repeat if two documents of this batch have them.
@@ -258,9 +283,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return keys[np.concatenate((np.ones(min(1, len(keys)), bool), (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])))]
 
     # Whole copies of an earlier document need no search.
-    digests = docs.select("doc_id", batch.alias("batch"), F.md5("text").alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = digests.join(firsts, "digest").filter("doc_id > first_id").groupBy("batch").agg(F.collect_list("doc_id").alias("ids"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS))
+    digests = docs.select("doc_id", batch.alias("batch"), F.md5("text").alias("digest"), part.alias("part"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    firsts = firsts.select("digest", "first_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long"))).alias("part"))
+    copies = digests.join(firsts, ["digest", "part"]).filter("doc_id > first_id").groupBy("batch").agg(F.collect_list("doc_id").alias("ids"))
     copies = copies.select("batch", F.lit(COPIES).cast("long").alias("shard"), F.unhex(F.array_join(F.transform("ids", _little_endian), "")).alias("data"))
 
     by_batch = texts.groupBy("batch")
