@@ -9,6 +9,7 @@ the article stands on all of its pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -24,6 +25,7 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbo
 BREAKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "title", "figcaption", "address", "caption", "option"}
 CONTENT_TAGS = {"table", "tbody", "tr", "td", "th", "ul", "ol", "dl", "figure", "blockquote"}  # parts of an article rather than of a page
 NEARLY_ALL = 0.9
+DEEPEST = 64  # levels of containers that a path tells apart; what lies deeper belongs to the last of them
 ASIDE_TAGS = {"head", "header", "footer", "nav", "aside", "form", "menu", "dialog"}
 # Class or id words of what isn't the article.
 ASIDE_NAMES = re.compile(r"(?:^|[-_ ])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|widget\w*|footer|header|masthead|comments?|respond|replies|share|social|related|newsletter|subscribe|cookies?|consent|notice|alert|popup|modal|login|search)(?:$|[-_ ])", re.I)
@@ -38,10 +40,12 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
 
     Menus, headers, footers, forms, adverts, comments and the like are left out.
     A container whose class only contains such a word, as in ``right-sidebar``,
-    stays if it holds most of the page's text outside links.
+    stays if it holds most of the page's text outside links. Time grows with
+    the page's length, however deep its containers are nested.
     """
     blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
     open_: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]  # tag, path, left out, where containers began that may be
+    inside = Counter()  # open containers by tag
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -66,15 +70,19 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         elif tag in BREAKS:
             flush()
             if tag in CONTAINERS and closing:
-                if any(o[0] == tag for o in open_):
-                    while open_.pop()[0] != tag:
-                        pass
+                before = inside[tag]
+                while before and inside[tag] == before:
+                    inside[open_.pop()[0]] -= 1
             elif tag in CONTAINERS and not m[4].endswith("/"):
                 names = " ".join(a or b or c for _, a, b, c in NAME.findall(m[4]))
                 classes = ".".join(sorted(re.sub(r"[\d/]+", "", names).split()))
                 aside = [] if tag in ("html", "body") else [n for n in names.split() if not STATES.search(n) and ASIDE_NAMES.search(n)]
                 out = open_[-1][2] or tag in ASIDE_TAGS and not (tag == "header" and "article" in open_[-1][1]) or any(ASIDE_NAMES.fullmatch(n) for n in aside)
-                open_.append((tag, f"{open_[-1][1]}/{tag}" + ("." + classes if classes else ""), out, open_[-1][3] + ((at,) if aside else ())))
+                path, doubtful = open_[-1][1], open_[-1][3]
+                if len(open_) <= DEEPEST:
+                    path, doubtful = f"{path}/{tag}" + ("." + classes if classes else ""), doubtful + ((at,) if aside else ())
+                open_.append((tag, path, out, doubtful))
+                inside[tag] += 1
     parts.append(html[at:])
     flush()
     held: dict[int, int] = {}
