@@ -12,7 +12,7 @@ from gridpulse.llm.importance import draw_like_target
 from gridpulse.llm.infill import fill_in_middle, original_text
 from gridpulse.llm.languages import fit_languages, predict_language
 from gridpulse.llm.main_text import extract_main_text
-from gridpulse.llm.mixing import line_of, mix_sources, source_targets, word_count
+from gridpulse.llm.mixing import each_copy, line_of, mix_sources, source_targets, word_count
 from gridpulse.llm.near_duplicates import near_duplicate_groups
 from gridpulse.llm.packing import pack_documents
 from gridpulse.llm.quality import judge_quality, language_references
@@ -55,13 +55,20 @@ def credentials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a weighted mix of all sources takes."""
-    sized = stored(documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    sources = source_targets(sized, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
-    taken = mix_sources(sized, sources).groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
+    """How many words of every document a weighted mix of all sources takes.
+
+    Rows that repeat an id, source and size share what the mix takes of them.
+    """
+    key = F.struct("doc_id", "source", "size")
+    sized = documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    lots = stored(sized.groupBy(key.alias("doc_id")).agg(F.count(F.lit(1)).alias("copies")).select(
+        "doc_id", "copies", "doc_id.source", (F.col("doc_id.size") * F.col("copies")).alias("size")), "sizes")
+    sources = source_targets(lots, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
+    taken = mix_sources(lots, sources).groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
     named = sources.select("line", F.col("size").alias("source_size"), "target")
-    return sized.join(F.broadcast(named), line_of(F.col("source")) == F.col("line")).join(taken, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    mixed = lots.drop("size").join(F.broadcast(named), line_of(F.col("source")) == F.col("line")).join(taken, F.col("doc_id") == F.col("id"), "left")
+    each = F.floor((F.coalesce("taken", F.lit(0)) + F.col("copy")) / F.col("copies"))
+    return each_copy(mixed).select("doc_id.doc_id", "doc_id.size", "source_size", "target", each.alias("taken"))
 
 
 def packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,6 +120,13 @@ def mix_sources(sized: DataFrame, sources: DataFrame, seed: int = 0) -> DataFram
         "slot", "doc_id", "round", (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
 
 
+def each_copy(lots: DataFrame, step: int = 10_000) -> DataFrame:
+    """One row for each of a row's ``copies``, numbered from 0 in ``copy``; made in steps, so no array is longer than ``step``."""
+    first = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(step).cast("long"))
+    last = F.least(F.col("_first") + step, F.col("copies")) - 1
+    return lots.withColumn("_first", F.explode(first)).withColumn("copy", F.explode(F.sequence(F.col("_first"), last))).drop("_first")
+
+
 def mixed_documents(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The documents as often and as far as the mix takes them, with the same columns.
 
