@@ -21,12 +21,13 @@ def inspection_red_counts(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def load_inspections(spark: SparkSession, export: str, table_folder: str, view: str = "inspections") -> DataFrame:
+def load_inspections(spark: SparkSession, export: str, table_folder: str, view: str = "inspections", multi_line: bool = True) -> DataFrame:
     """Load the header CSV ``export`` into the Parquet folder of a table, replacing it, and name it as a view for SQL.
 
-    Columns go by their header names, in any order. Cells stay as they are.
+    Columns go by their header names, in any order. Cells stay as they are. Turn ``multi_line``
+    off for an export without line breaks in its cells, so that tasks can share a large file.
     """
-    overwrite_parquet(inspection.with_column_names(csv_scan(spark, export)), table_folder)
+    overwrite_parquet(inspection.with_column_names(csv_scan(spark, export, multi_line)), table_folder)
     loaded = spark.read.parquet(table_folder)
     loaded.createOrReplaceTempView(view)
     return spark.table(view)

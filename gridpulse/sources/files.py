@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Header CSV with every column as text (no type inference).
 
-    Quotes inside fields are doubled, as RFC 4180 writes them; fields may
-    span lines; spaces around values are kept.
+    Quotes inside fields are doubled, as RFC 4180 writes them; spaces around
+    values are kept. Fields may span lines, which takes one task per file;
+    without ``multi_line`` every line is a row and many tasks share a large file.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -96,3 +96,16 @@ def test_inspection_load_goes_by_header_names(spark, scratch):
         load_inspections(spark, f"{scratch}/export.csv", f"{scratch}/table", "loaded_inspections")
     rows = spark.sql("SELECT name, violation_code, record_id FROM loaded_inspections").collect()
     assert sorted(map(tuple, rows)) == [(' A "B", \\\nC ', "0110", None), ("é", None, "7")]
+
+
+def test_csv_without_line_breaks_is_shared_by_tasks(spark, scratch):
+    rows = [(f"name {i}", 'a "quoted", cell') for i in range(2_000)]
+    folder = export_csv(spark.createDataFrame(rows, "name string, note string").coalesce(1), scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        whole, shared = csv_scan(spark, folder), csv_scan(spark, folder, multi_line=False)
+        assert whole.rdd.getNumPartitions() < shared.rdd.getNumPartitions()
+        assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, shared.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
