@@ -94,8 +94,9 @@ def _by_shard(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray,
     """The order that puts hashes of one shard together, the shards that have any, and how many each has."""
     shard = (hashes % U64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    used, sizes = np.unique(shard, return_counts=True)
-    return order, used, sizes
+    shard = shard[order]
+    begins = np.flatnonzero(np.concatenate((np.ones(min(1, len(shard)), bool), shard[1:] != shard[:-1])))
+    return order, shard[begins], np.diff(begins, append=len(shard))
 
 
 def _cut_up(data: bytes, ends: np.ndarray) -> pa.Array:
