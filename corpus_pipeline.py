@@ -4,7 +4,7 @@ Each stage takes (spark, docs, folder of tables) and works on what the stage
 before it kept. All but the last return documents with the columns they got,
 whatever their names. A null text counts as empty and an empty table gives an
 empty result. Ids identify documents: rows with the same id are kept or
-dropped together. The mix decides how often and how far documents are taken,
+dropped together, and exact repeats of a row's id and text end with near duplicates. The mix decides how often and how far documents are taken,
 not their order, which packing sets anew.
 """
 
@@ -28,9 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of rows that repeat both id and text, one stays. Rows without an id stay.
+    """
     copies = near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null").select("doc_id")
+    # Only repeated rows have their texts compared; the others don't move for it.
+    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
+    firsts = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).union(firsts.select(docs.columns))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
