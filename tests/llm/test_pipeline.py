@@ -15,6 +15,7 @@ def folder(spark, small, tmp_path_factory):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     # Made-up rows: null and empty texts, a copy, and a made-up credential.
     more = [(9001, None), (9002, ""), (9003, "one two three four five six seven"), (9004, "one two three four five six seven"), (9005, "my password: hunter22x is here and here")]
+    more += [(9003, more[2][1]), (9006, "one id with"), (9006, "two different texts"), (9006, "one id with")]
     odd = spark.createDataFrame(more, "doc_id long, text string").select("doc_id", "text", F.lit("en").alias("lang"), F.lit(None).cast("string").alias("source"), F.length("text").cast("long").alias("n_chars"))
     docs.select(odd.columns).union(odd).select("*", *[F.col("doc_id").cast("string").alias(c) for c in EXTRA]).write.parquet(f"{root}/documents.parquet")
     spark.read.parquet(f"{small}/labels.parquet").write.parquet(f"{root}/labels.parquet")
@@ -32,6 +33,8 @@ def test_all_stages(spark, folder):
         assert all(r.n_chars == (r.text and len(r.text) or (0 if r.text == "" else None)) for r in rows)
     ids = {name: {r.doc_id for r in rows} for name, rows in kept.items()}
     assert {9003, 9004} <= ids["toxicity"] and ids["near_duplicates"] & {9003, 9004} == {9003}
+    texts = lambda i: sorted(r.text for r in kept["near_duplicates"] if r.doc_id == i)
+    assert len(texts(9003)) == 1 and texts(9006) == ["one id with", "two different texts"]
     assert ids["credentials"] == ids["near_duplicates"] and ids["mix"] <= ids["credentials"]
     assert next(r.text for r in kept["credentials"] if r.doc_id == 9005) == "my [credential] is here and here"
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
