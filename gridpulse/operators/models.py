@@ -76,15 +76,18 @@ def train_fault_model(
     return FaultModelResult(scored.select("device_id", "event_time", "fault_probability"), model, auc)
 
 
-def device_profiles(readings: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster devices into ``k`` operating profiles by their standardised mean measures.
-
-    The per-device means are one partial aggregation; k-means then runs over
-    one row per device.
-    """
-    means = readings.groupBy("device_id").agg(
+def device_means(readings: DataFrame) -> DataFrame:
+    """Number of readings and mean measures of every device."""
+    return readings.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(f"avg_{m}") for m in MEASURES]
     )
+
+
+def device_profiles(means: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster devices into ``k`` operating profiles by their standardised :func:`device_means`.
+
+    ``means`` is read several times, so it should be stored, not computed from readings each time.
+    """
     cols = [f"avg_{m}" for m in MEASURES]
     pipeline = Pipeline(
         stages=[

@@ -88,3 +88,11 @@ def test_history_lookup_skips_days_and_devices(spark, scratch, many_ranges):
     # Of the files of a day, only some may hold a device by their statistics.
     files = [pq.ParquetFile(f).metadata.row_group(0).column(0).statistics for f in glob.glob(f"{scratch}/h/event_date=*/*.parquet")]
     assert 4 <= sum(s.min <= "bess7" <= s.max for s in files) < len(files)
+
+
+def test_device_profiles_read_stored_means(spark, small):
+    from gridpulse.plans import history
+
+    profiles = history.device_profile_clusters(spark, small)
+    assert not profiles.inputFiles()  # the history isn't read and cleaned again
+    assert profiles.filter("profile between 0 and 3").count() == profiles.select("device_id").distinct().count() > 0
