@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridpulse.schema import MEASURES
 
 FAULT_FEATURES = [*MEASURES, "hour_of_day"]
+ROWS_PER_TASK = 400_000  # training keeps about 500 bytes of each row in memory, and a task reads them once for each level of a tree
 
 
 def fault_features(readings: DataFrame) -> DataFrame:
@@ -29,6 +30,12 @@ def fault_features(readings: DataFrame) -> DataFrame:
     )
 
 
+def in_small_parts(rows: DataFrame, rows_per_part: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows in parts of about ``rows_per_part`` at most; they stay as they are if their parts are that small on average."""
+    parts = -(-rows.count() // rows_per_part)
+    return rows.repartition(parts) if rows.rdd.getNumPartitions() < parts else rows
+
+
 @dataclass
 class FaultModelResult:
     """Scores of the held-out readings, the fitted model and its ROC AUC."""
@@ -64,7 +71,7 @@ def train_fault_model(
             ),
         ]
     )
-    model = pipeline.fit(train)
+    model = pipeline.fit(in_small_parts(train))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test).withColumn(

@@ -96,3 +96,12 @@ def test_device_profiles_read_stored_means(spark, small):
     profiles = history.device_profile_clusters(spark, small)
     assert not profiles.inputFiles()  # the history isn't read and cleaned again
     assert profiles.filter("profile between 0 and 3").count() == profiles.select("device_id").distinct().count() > 0
+
+
+def test_training_rows_come_in_small_parts(spark):
+    from gridpulse.operators.models import in_small_parts
+
+    rows = spark.range(1000).coalesce(1)
+    parts = in_small_parts(rows, rows_per_part=100).rdd.glom().map(len).collect()
+    assert sum(parts) == 1000 and max(parts) <= 110
+    assert in_small_parts(rows, rows_per_part=1000).rdd.getNumPartitions() == 1
