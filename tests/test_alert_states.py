@@ -69,6 +69,20 @@ def test_changes_do_not_depend_on_batches(spark, scratch, made_up, edges):
     assert published(run_in_batches(spark, made_up, edges, scratch)) == want
 
 
+def test_many_devices_share_few_groups(spark, scratch):
+    at = [f"2024-03-01T00:0{i}:00.000Z" for i in (0, 2, 1, 3)]  # the third reading of every device is late
+    values = [reading_json(f"bess{d}", t, 36.5 if (d + i) % 3 else 30.0) for i, t in enumerate(at) for d in range(60)]
+    messages, most = envelope(spark, values), 0
+    for batch in ("offset < 150", "offset >= 150"):
+        messages.filter(batch).write.mode("append").parquet(f"{scratch}/in")
+        changes = keyed_messages(alert_state_changes(landed_message_stream(spark, f"{scratch}/in"), groups=4))
+        query = publish_stream(changes, "parquet", {"path": f"{scratch}/alerts"}, f"{scratch}/checkpoint", jobs.AVAILABLE_NOW)
+        jobs.run_to_end(query)
+        most = max([most, *(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])])
+    assert published(spark.read.parquet(f"{scratch}/alerts")) == changes_one_by_one(valid_readings(messages).collect())
+    assert 0 < most <= 4
+
+
 def test_changes_on_the_small_table(spark, small, scratch):
     messages = spark.read.parquet(f"{small}/bess_messages.parquet")
     assert published(run_in_batches(spark, messages, [0, 10**12], scratch)) == changes_one_by_one(valid_readings(messages).collect())
